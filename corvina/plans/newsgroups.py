@@ -55,9 +55,9 @@ def fit_tfidf(docs: DataFrame, k: int = STOPWORD_K, dim: int | None = DEFAULT_DI
     stop = T.stopword_list(docs, k)
     n_docs = docs.count()
     tokens = T.explode_tokens(docs, stop, keep=keep)
-    tf = V.term_frequencies(tokens, dim)
+    tf = V.term_frequencies(tokens, dim, keep)
     idf = V.idf_fit(tf, n_docs)
-    weights = V.tfidf(tf, idf, n_docs, dim)
+    weights = V.tfidf(tf, idf, n_docs, dim, keep)
     return TfidfModel(stop, n_docs, tf, idf, weights, dim)
 
 
@@ -165,3 +165,144 @@ def similar_documents(spark: SparkSession, data_dir: str, group: str = DEFAULT_G
     top = scored.orderBy(F.round("cosine", 12).desc_nulls_last(), F.col("path").asc()).limit(k)
     w = Window.orderBy(F.round("cosine", 12).desc_nulls_last(), F.col("path").asc())
     return top.select("path", "cosine", F.row_number().over(w).cast("int").alias("rnk"))
+
+
+def similar_documents_all(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP,
+                          k: int = 3, dim: int | None = DEFAULT_DIM) -> DataFrame:
+    """For every training file of a group (``*`` for all), its ``k`` most similar other files."""
+    model = fit_tfidf(train_docs(spark, data_dir, group), dim=dim)
+    return V.top_similar(model.weights, k)
+
+
+def pair_cosine(spark: SparkSession, data_dir: str, pairs: DataFrame | None = None,
+                group: str | None = None, dim: int | None = DEFAULT_DIM) -> DataFrame:
+    """TF-IDF cosine for a table of ``a, b`` path pairs over the training files.
+
+    The default pairs join each file to the next path of its group, found
+    by a range-partitioned neighbour search rather than a per-group window.
+    """
+    from corvina.operators.ordering import next_in_group
+
+    docs = train_docs(spark, data_dir, group)
+    model = fit_tfidf(docs, dim=dim)
+    if pairs is None:
+        pairs = (next_in_group(docs.select("group_name", "path"), "group_name", "path", "b")
+                 .where(F.col("b").isNotNull()).select(F.col("path").alias("a"), "b"))
+    return V.pair_cosine(model.weights, pairs)
+
+
+def sampled_pair_cosine(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP,
+                        fraction: float = 0.1, seeds: tuple[int, int] = (42, 43),
+                        dim: int | None = DEFAULT_DIM, attempts: int = 20) -> DataFrame:
+    """Cosine between the first files of two with-replacement samples of a group.
+
+    Stop words and IDF come from all training files.  A sample that comes
+    out empty is drawn again with the seed moved on by 1000, up to
+    ``attempts`` times; only the sampled paths reach the driver.
+    """
+    docs = train_docs(spark, data_dir)
+    members = docs.where(F.col("group_name") == group).select("path")
+
+    def first_of_sample(seed: int) -> str:
+        for i in range(attempts):
+            row = members.sample(True, fraction, seed + 1000 * i).limit(1).collect()
+            if row:
+                return row[0]["path"]
+        raise ValueError(f"no sample of group {group!r} came out non-empty")
+
+    a, b = (first_of_sample(s) for s in seeds)
+    model = fit_tfidf(docs, dim=dim)
+    pairs = spark.createDataFrame([(a, b)], "a string, b string")
+    return V.pair_cosine(model.weights, pairs)
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent word pieces of the whole corpus with their counts.
+
+    Counting is a map-side-combined aggregation whose hash tables spill
+    under memory pressure, so memory stays bounded per task; the counts it
+    returns are exact, which is within any stated error bound.
+    """
+    docs = posts(spark, data_dir).select(F.col("content").alias("text"))
+    return T.top_terms(T.word_counts(docs), k).select("term", F.col("n").alias("est"))
+
+
+# ------------------------------------------------------------------- models
+
+def _training_weights(spark: SparkSession, data_dir: str, dim: int):
+    docs = train_docs(spark, data_dir)
+    model = fit_tfidf(docs, dim=dim, keep=("path", "group_name"))
+    return docs, model
+
+
+def newsgroup_naive_bayes(spark: SparkSession, data_dir: str, smoothing: float = 0.1,
+                          dim: int = DEFAULT_DIM, profile: bool = False) -> DataFrame:
+    """Multinomial Naive Bayes (smoothing 0.1) on TF-IDF rows, the group folder as the class.
+
+    Returns the model as rows: each class and observed feature, plus one
+    NULL-feature row per class holding the default for unseen features.
+    With ``profile`` the rows per input partition are logged as a side output.
+    """
+    from corvina.operators import bayes as NB
+    from corvina.operators.lines import partition_profile
+
+    docs, model = _training_weights(spark, data_dir, dim)
+    if profile:
+        import logging
+        logging.getLogger(__name__).info(
+            "rows per partition: %s", [tuple(r) for r in partition_profile(docs).collect()])
+    nb = NB.fit(model.weights, docs.select("path", "group_name"), dim, smoothing)
+    return NB.model_rows(nb)
+
+
+def naive_bayes_classify(spark: SparkSession, data_dir: str, smoothing: float = 0.1,
+                         dim: int = DEFAULT_DIM) -> DataFrame:
+    """Classify test-split files with the model fitted on the training split.
+
+    Test files use the training stop words and IDF; features unseen in
+    training weigh ``tf * ln(N + 1)``.
+    """
+    from corvina.operators import bayes as NB
+
+    docs, model = _training_weights(spark, data_dir, dim)
+    nb = NB.fit(model.weights, docs.select("path", "group_name"), dim, smoothing)
+    test = training_posts(posts(spark, data_dir), prefix="/corpus/news/test/") \
+        .select("path", F.col("content").alias("text"))
+    test_tf = V.term_frequencies(T.explode_tokens(test, model.stopwords), dim)
+    test_w = V.tfidf(test_tf, model.idf, model.n_docs, dim)
+    return NB.classify(nb, test_w, test)
+
+
+def _sport_sentences(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
+    docs = train_docs(spark, data_dir, group)
+    return T.token_arrays(docs, T.stopword_list(docs))
+
+
+def word2vec_vectors(spark: SparkSession, data_dir: str, group: str = "rec.sport.*",
+                     min_count: int = 5, partitions: int = 1) -> DataFrame:
+    """100-dimensional skip-gram vectors of every token seen at least 5 times in the sport groups."""
+    from corvina.operators import embeddings as E
+
+    sentences = _sport_sentences(spark, data_dir, group)
+    vectors = E.fit_word2vec(sentences, min_count=min_count, partitions=partitions)
+    counts = E.token_counts(sentences, min_count=min_count)
+    return counts.join(vectors, "word").select("word", "n", "vector")
+
+
+def word2vec_synonyms(spark: SparkSession, data_dir: str, word: str | None = None,
+                      k: int = 10, group: str = "rec.sport.*", partitions: int = 1) -> DataFrame:
+    """The ``k`` words nearest ``word`` in the sport groups' embeddings.
+
+    Without a word, the most frequent kept word is used.
+    """
+    from corvina.operators import embeddings as E
+
+    sentences = _sport_sentences(spark, data_dir, group)
+    vectors = E.fit_word2vec(sentences, partitions=partitions)
+    if word is None:
+        top = E.token_counts(sentences).join(vectors.select("word"), "word") \
+            .orderBy(F.col("n").desc(), F.col("word").asc()).limit(1).collect()
+        if not top:
+            raise ValueError("the vocabulary is empty")
+        word = top[0]["word"]
+    return E.nearest_words(vectors, word, k)
