@@ -99,3 +99,34 @@ def repeated_post_names(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_set("group_name")).alias("groups"),
         (F.min("content") == F.max("content")).alias("same_content"))
     return agg
+
+
+# --------------------------------------------------------- reference SQL
+# Plain SQL statements of what the jobs return, over ``newsposts``.
+
+LINES_CTE = """l AS (SELECT path, CAST(generate_subscripts(arr, 1) AS BIGINT) AS line_no, unnest(arr) AS value
+       FROM (SELECT path, CASE WHEN content = '' THEN []::VARCHAR[]
+                  ELSE string_split(regexp_replace(content, '\\n$', ''), chr(10)) END AS arr FROM newsposts))"""
+
+GREP_POST_LINES_SQL = f"WITH {LINES_CTE} SELECT path, line_no, value FROM l WHERE contains(value, 'contain')"
+
+SUBSTRING_LINE_COUNTS_SQL = f"""WITH {LINES_CTE}
+SELECT 'Apache License' AS needle, count(*) FILTER (WHERE contains(value, 'Apache License')) AS n FROM l
+UNION ALL SELECT 'h' AS needle, count(*) FILTER (WHERE contains(value, 'h')) AS n FROM l"""
+
+REBALANCE_LINES_SQL = f"WITH {LINES_CTE} SELECT CAST(3 AS INTEGER) AS partitions, count(*) AS lines FROM l"
+
+POSTS_BY_PATH_SQL = "SELECT path, content FROM newsposts WHERE contains(path, 'curling')"
+
+_NAMES_CTE = """names AS (SELECT regexp_extract(path, '[^/]*$') AS post_name,
+                 regexp_extract(path, '([^/]*)/[^/]*$', 1) AS group_name, path, content FROM newsposts)"""
+
+REPEATED_POST_NAMES_SQL = f"""WITH {_NAMES_CTE}
+SELECT post_name, count(*) AS n_paths, list_sort(list_distinct(list(group_name))) AS groups,
+       min(content) = max(content) AS same_content
+FROM names GROUP BY post_name HAVING count(*) >= 2"""
+
+LOOKUP_POST_SQL = f"""WITH {_NAMES_CTE},
+rep AS (SELECT min(post_name) AS n FROM (SELECT post_name FROM names GROUP BY post_name HAVING count(*) >= 2))
+SELECT path, content FROM names
+WHERE post_name = coalesce((SELECT n FROM rep), (SELECT min(post_name) FROM names))"""

@@ -306,3 +306,54 @@ def word2vec_synonyms(spark: SparkSession, data_dir: str, word: str | None = Non
             raise ValueError("the vocabulary is empty")
         word = top[0]["word"]
     return E.nearest_words(vectors, word, k)
+
+
+# --------------------------------------------------------- reference SQL
+# Plain SQL statements of what several jobs return, over the ``newsposts``
+# table, used to check the jobs in tests.  Features are terms here only
+# where a job's output does not depend on the hash.
+
+def _pieces_sql(where: str) -> str:
+    """CTEs ``c`` (files), ``s`` and ``p`` (one row per lower-cased piece)."""
+    return f"""
+c AS (SELECT path, regexp_extract(path, '([^/]*)/[^/]*$', 1) AS group_name, content AS text
+      FROM newsposts WHERE {where}),
+s AS (SELECT path, group_name, text, regexp_replace(text, '[^A-Za-z0-9_]+$', '') AS st FROM c),
+p AS (SELECT path, group_name, lower(unnest(CASE WHEN text <> '' AND st = '' THEN []::VARCHAR[]
+             ELSE regexp_split_to_array(st, '[^A-Za-z0-9_]+') END)) AS term FROM s)"""
+
+
+TRAIN_WHERE = "starts_with(path, '/corpus/news/train/')"
+CURLING_WHERE = "starts_with(path, '/corpus/news/train/rec.sport.curling/')"
+
+WORD_COUNTS_SQL = f"WITH {_pieces_sql(TRAIN_WHERE)} SELECT term, count(*) AS n FROM p GROUP BY term"
+
+CORPUS_STOPWORDS_SQL = f"""WITH {_pieces_sql(TRAIN_WHERE)}
+SELECT term, n, CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rnk
+FROM (SELECT term, count(*) AS n FROM p GROUP BY term) QUALIFY rnk <= 20"""
+
+RARE_TOKENS_SQL = f"""WITH {_pieces_sql(TRAIN_WHERE)}
+SELECT term, count(*) AS n FROM p WHERE length(term) < 2 GROUP BY term"""
+
+GROUP_VOCABULARY_SQL = f"""WITH {_pieces_sql(CURLING_WHERE)},
+counts AS (SELECT term, count(*) AS n FROM p WHERE NOT regexp_matches(term, '[0-9]') GROUP BY term),
+top AS (SELECT term FROM counts ORDER BY n DESC, term LIMIT 100)
+SELECT term, n FROM counts WHERE term NOT IN (SELECT term FROM top) AND length(term) >= 2"""
+
+CURLING_STOPWORDS_SQL = f"""WITH {_pieces_sql(CURLING_WHERE)}
+SELECT term, count(*) AS n FROM p GROUP BY term ORDER BY n DESC, term LIMIT 20"""
+
+GROUP_DOC_COUNTS_SQL = f"""WITH {_pieces_sql(TRAIN_WHERE)}
+SELECT group_name, count(*) AS n, CAST(row_number() OVER (ORDER BY count(*) DESC, group_name) AS INTEGER) AS rnk
+FROM c GROUP BY group_name"""
+
+TOP_TERMS_PER_GROUP_SQL = f"""WITH {_pieces_sql(TRAIN_WHERE)},
+stop AS (SELECT term FROM p GROUP BY term ORDER BY count(*) DESC, term LIMIT 20),
+tok AS (SELECT group_name, term FROM p WHERE NOT regexp_matches(term, '[0-9]') AND length(term) >= 2
+        AND term NOT IN (SELECT term FROM stop)),
+counts AS (SELECT group_name, term, count(*) AS n FROM tok GROUP BY group_name, term)
+SELECT group_name, term, n, CAST(row_number() OVER (PARTITION BY group_name ORDER BY n DESC, term) AS INTEGER) AS rnk
+FROM counts QUALIFY rnk <= 10"""
+
+APPROX_TOP_TERMS_SQL = f"""WITH {_pieces_sql("true")}
+SELECT term, count(*) AS est FROM p GROUP BY term ORDER BY est DESC, term LIMIT 100"""

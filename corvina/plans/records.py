@@ -89,3 +89,60 @@ def people_age_range(spark: SparkSession, data_dir: str, lo: int = 13, hi: int =
     valid, _ = R.parse_people(read_table(spark, data_dir, "people_lines"))
     valid.createOrReplaceTempView(table)
     return spark.sql(PEOPLE_IN_AGE_RANGE.format(table=table), args={"lo": lo, "hi": hi})
+
+
+# --------------------------------------------------------- reference SQL
+# Plain SQL statements of what the jobs return, over the raw line tables.
+
+_PLAY_TOKENS = """t AS (SELECT unnest(CASE WHEN value <> '' AND st = '' THEN []::VARCHAR[]
+                               ELSE string_split(st, ' ') END) AS token
+       FROM (SELECT value, regexp_replace(value, ' +$', '') AS st FROM play_lines))"""
+
+PLAY_TOKEN_LENGTHS_SQL = f"""WITH {_PLAY_TOKENS}
+SELECT count(*) AS total, count(*) FILTER (WHERE length(token) = 2) AS matching FROM t"""
+
+PLAY_TOKENS_BY_LENGTH_SQL = f"""WITH {_PLAY_TOKENS}
+SELECT CAST(length(token) AS INTEGER) AS len, count(*) AS n_tokens, count(DISTINCT token) AS n_distinct,
+       list_sort(list(DISTINCT token))[1:100] AS tokens
+FROM t GROUP BY length(token)"""
+
+_PLAYS = """v AS (SELECT TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS BIGINT) AS artist_id,
+              TRY_CAST(f[3] AS BIGINT) AS plays
+       FROM (SELECT string_split(b, ' ') AS f FROM
+             (SELECT regexp_replace(value, ' +$', '') AS b FROM play_lines)
+             WHERE regexp_full_match(b, '[0-9]+ [0-9]+ [0-9]+'))
+       WHERE TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+         AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL)"""
+
+PARSE_PLAY_LINES_SQL = f"WITH {_PLAYS} SELECT user_id, artist_id, plays FROM v"
+
+ARTIST_PLAY_TOTALS_SQL = f"""WITH {_PLAYS}
+SELECT artist_id, sum(plays) AS plays, count(DISTINCT user_id) AS listeners, count(*) AS lines
+FROM v GROUP BY artist_id"""
+
+_PURCHASES = """f AS (SELECT value, list_transform(CASE WHEN value <> '' AND st = '' THEN []::VARCHAR[]
+                     ELSE string_split(st, ',') END, lambda x: trim(x, ' ' || chr(9))) AS f
+       FROM (SELECT value, regexp_replace(value, ',+$', '') AS st FROM purchase_lines)),
+ok AS (SELECT value, len(f) >= 5 AND regexp_full_match(f[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+              AND TRY_CAST(f[3] AS DOUBLE) IS NOT NULL AS valid,
+              f[1] AS buyer, f[2] AS product, TRY_CAST(f[3] AS DOUBLE) AS amount FROM f)"""
+
+PARSE_PURCHASES_SQL = f"WITH {_PURCHASES} SELECT buyer, product, amount FROM ok WHERE valid"
+
+PURCHASE_REPORT_SQL = f"""WITH {_PURCHASES},
+v AS (SELECT * FROM ok WHERE valid),
+top AS (SELECT product, count(*) AS n FROM v GROUP BY product ORDER BY n DESC, product LIMIT 1)
+SELECT (SELECT count(*) FROM v) AS purchases, (SELECT count(DISTINCT buyer) FROM v) AS buyers,
+       (SELECT sum(amount) FROM v) AS revenue, (SELECT product FROM top) AS top_product,
+       (SELECT n FROM top) AS top_n, (SELECT count(*) FROM ok WHERE NOT valid) AS rejected"""
+
+_PEOPLE = """f AS (SELECT CASE WHEN value <> '' AND st = '' THEN []::VARCHAR[] ELSE string_split(st, ',') END AS f
+       FROM (SELECT value, regexp_replace(value, ',+$', '') AS st FROM people_lines)),
+a AS (SELECT f[1] AS name, regexp_replace(f[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS age_text
+      FROM f WHERE len(f) >= 2),
+v AS (SELECT name, TRY_CAST(age_text AS INTEGER) AS age FROM a
+      WHERE regexp_full_match(age_text, '[+-]?[0-9]+') AND TRY_CAST(age_text AS INTEGER) IS NOT NULL)"""
+
+PARSE_PEOPLE_SQL = f"WITH {_PEOPLE} SELECT name, age FROM v"
+
+PEOPLE_AGE_RANGE_SQL = f"WITH {_PEOPLE} SELECT 'Name: ' || name AS line FROM v WHERE age BETWEEN 13 AND 19"

@@ -113,3 +113,43 @@ def rental_regression_tree(spark: SparkSession, data_dir: str, depth: int = 5, b
     model = DecisionTreeRegressor(maxDepth=depth, maxBins=bins, impurity="variance",
                                   seed=seed).fit(data)
     return model.transform(data).select("instant", "label", "prediction")
+
+
+# --------------------------------------------------------- reference SQL
+# Plain SQL statements of what the jobs return, over ``rental_hours``.
+
+_R = ("(SELECT * FROM rental_hours WHERE " +
+      " AND ".join(f"{c} IS NOT NULL" for c in FEATURES + [LABEL]) + ")")
+
+VALUE_SUMMARY_SQL = """SELECT count(x) AS n, avg(x) AS mean, min(x) AS min_value, max(x) AS max_value,
+       sum(x) AS total, var_pop(x) AS var_pop, stddev_pop(x) AS std_pop
+FROM (SELECT CAST(cnt AS DOUBLE) AS x FROM rental_hours)"""
+
+VECTOR_SUMMARY_SQL = "WITH v AS (SELECT * FROM rental_hours WHERE " + \
+    " AND ".join(f"{c} IS NOT NULL" for c in NUMERIC) + ")\n" + "\nUNION ALL ".join(
+        f"SELECT CAST({i} AS INTEGER) AS d, avg({c}) AS mean, "
+        f"CASE WHEN count(*) = 1 THEN 0.0 ELSE var_samp({c}) END AS variance, "
+        f"count(*) FILTER (WHERE {c} <> 0) AS nnz FROM v HAVING count(*) > 0"
+        for i, c in enumerate(NUMERIC))
+
+RENTAL_HOURLY_PROFILE_SQL = """SELECT hr, workingday, count(*) AS n, avg(cnt) AS mean_cnt, max(cnt) AS max_cnt
+FROM rental_hours GROUP BY hr, workingday"""
+
+LABELED_RENTAL_VECTORS_SQL = (
+    "SELECT instant, CAST(cnt AS DOUBLE) AS label, [" +
+    ", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURES) + f"] AS features FROM {_R}")
+
+RENTAL_CATEGORY_DICTIONARIES_SQL = "WITH u AS (" + "\nUNION ALL ".join(
+    f"SELECT DISTINCT {i} AS pos, '{c}' AS column_name, {c} AS key FROM {_R}"
+    for i, c in enumerate(CATEGORICAL)) + """),
+k AS (SELECT pos, count(*) AS k FROM u GROUP BY pos),
+o AS (SELECT pos, CAST(coalesce(sum(k) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                  AS INTEGER) AS "offset" FROM k)
+SELECT column_name, CAST(key AS VARCHAR) AS value,
+       CAST(row_number() OVER (PARTITION BY u.pos ORDER BY key) - 1 AS INTEGER) AS idx, o."offset" AS "offset"
+FROM u JOIN o ON u.pos = o.pos"""
+
+RENTAL_ONE_HOT_FEATURES_SQL = "\nUNION ALL ".join(
+    [f"SELECT instant, '{c}=' || CAST({c} AS VARCHAR) AS slot, 1.0 AS value, cnt AS label FROM {_R}"
+     for c in CATEGORICAL] +
+    [f"SELECT instant, '{c}' AS slot, CAST({c} AS DOUBLE) AS value, cnt AS label FROM {_R}" for c in NUMERIC])
