@@ -153,3 +153,63 @@ RENTAL_ONE_HOT_FEATURES_SQL = "\nUNION ALL ".join(
     [f"SELECT instant, '{c}=' || CAST({c} AS VARCHAR) AS slot, 1.0 AS value, cnt AS label FROM {_R}"
      for c in CATEGORICAL] +
     [f"SELECT instant, '{c}' AS slot, CAST({c} AS DOUBLE) AS value, cnt AS label FROM {_R}" for c in NUMERIC])
+
+
+# ------------------------------------------------------------ text loading
+
+COLUMNS = [("instant", "bigint"), ("station_id", "bigint"), ("dteday", "date"),
+           ("season", "int"), ("yr", "int"), ("mnth", "int"), ("hr", "int"), ("holiday", "int"),
+           ("weekday", "int"), ("workingday", "int"), ("weathersit", "int"),
+           ("temp", "double"), ("atemp", "double"), ("hum", "double"), ("windspeed", "double"),
+           ("casual", "int"), ("registered", "int"), ("cnt", "int")]
+# Inclusive ranges every valid record keeps.
+RANGES = {"season": (1, 4), "yr": (0, 1), "mnth": (1, 12), "hr": (0, 23), "holiday": (0, 1),
+          "weekday": (0, 6), "workingday": (0, 1), "weathersit": (1, 4),
+          "temp": (0, 1), "atemp": (0, 1), "hum": (0, 1), "windspeed": (0, 1)}
+_INT = "\\A[+-]?[0-9]+\\z"
+_NUM = "\\A[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
+
+
+def parse_rental_lines(lines: DataFrame, marker: str = "instant") -> tuple[DataFrame, DataFrame]:
+    """Typed rental records from comma-separated lines, and the rejected lines with a reason.
+
+    Every line containing ``marker`` is a header and is dropped.  A record
+    needs all 18 fields to parse and every value within its range, and the
+    count must equal casual plus registered.
+    """
+    body = lines.where(~F.col("value").contains(marker))
+    f = F.split("value", ",")
+    parsed = [F.lit(None).cast(t) for _, t in COLUMNS]
+    for i, (name, t) in enumerate(COLUMNS):
+        text = f.getItem(i)
+        if t == "date":
+            parsed[i] = F.when(text.rlike("\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
+        elif t == "double":
+            parsed[i] = F.when(text.rlike(_NUM), text.try_cast("double"))
+        else:
+            parsed[i] = F.when(text.rlike(_INT), text.try_cast(t))
+    typed = body.select("value", F.size(f).alias("_nf"), *[p.alias(n) for p, (n, _) in zip(parsed, COLUMNS)])
+    checks = [(F.col("_nf") != len(COLUMNS), "expected 18 fields")]
+    checks += [(F.col(n).isNull(), f"{n} does not parse") for n, _ in COLUMNS]
+    checks += [(~F.col(n).between(lo, hi), f"{n} out of range") for n, (lo, hi) in RANGES.items()]
+    checks += [((F.col("casual") < 0) | (F.col("registered") < 0), "negative rentals"),
+               (F.col("cnt") != F.col("casual") + F.col("registered"), "cnt is not casual + registered")]
+    reason = F.lit(None).cast("string")
+    for cond, why in reversed(checks):
+        reason = F.when(cond, F.lit(why)).otherwise(reason)
+    tagged = typed.withColumn("reason", reason)
+    valid = tagged.where(F.col("reason").isNull()).select(*[n for n, _ in COLUMNS])
+    rejected = tagged.where(F.col("reason").isNotNull()).select("value", "reason")
+    return valid, rejected
+
+
+def load_rental_text(spark: SparkSession, path: str, output: str, quarantine: str,
+                     marker: str = "instant") -> DataFrame:
+    """Read rental text files, drop header lines, type and validate, quarantine, write a table.
+
+    Returns the written table of valid records.
+    """
+    valid, rejected = parse_rental_lines(spark.read.text(path), marker)
+    rejected.write.mode("overwrite").parquet(quarantine)
+    valid.write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
