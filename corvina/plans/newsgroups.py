@@ -45,17 +45,25 @@ class TfidfModel:
 
 
 def fit_tfidf(docs: DataFrame, k: int = STOPWORD_K, dim: int | None = DEFAULT_DIM,
-              keep: tuple[str, ...] = ("path",)) -> TfidfModel:
+              keep: tuple[str, ...] = ("path",), materialize: bool = False) -> TfidfModel:
     """Fit stop words and IDF on ``docs`` and weight its documents.
 
     Two small driver round trips happen here: the ``k`` stop words and the
-    document count.  Everything else stays a lazy plan; the term-frequency
-    exchange is shared by the IDF and the weights through exchange reuse.
+    document count.  With ``materialize`` the term frequencies are
+    checkpointed into the shared checkpoint folder, so jobs that use the
+    IDF and the weights several times (norms, probe vectors, self joins,
+    scoring) tokenize the text once and survive lost executors without
+    recomputing it.
     """
     stop = T.stopword_list(docs, k)
     n_docs = docs.count()
     tokens = T.explode_tokens(docs, stop, keep=keep)
     tf = V.term_frequencies(tokens, dim, keep)
+    if materialize:
+        from corvina.session import checkpoint_dir
+
+        checkpoint_dir(docs.sparkSession)
+        tf = tf.checkpoint(eager=True)
     idf = V.idf_fit(tf, n_docs)
     weights = V.tfidf(tf, idf, n_docs, dim, keep)
     return TfidfModel(stop, n_docs, tf, idf, weights, dim)
@@ -160,7 +168,7 @@ def similar_documents(spark: SparkSession, data_dir: str, group: str = DEFAULT_G
         probe = first["p"] if first else None
     if probe is None or docs.where(F.col("path") == probe).limit(1).count() == 0:
         raise ValueError(f"probe {probe!r} is not a training file of group {group!r}")
-    model = fit_tfidf(docs, dim=dim)
+    model = fit_tfidf(docs, dim=dim, materialize=True)
     scored = V.cosine_to_probe(model.weights, docs, probe)
     top = scored.orderBy(F.round("cosine", 12).desc_nulls_last(), F.col("path").asc()).limit(k)
     w = Window.orderBy(F.round("cosine", 12).desc_nulls_last(), F.col("path").asc())
@@ -170,7 +178,7 @@ def similar_documents(spark: SparkSession, data_dir: str, group: str = DEFAULT_G
 def similar_documents_all(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP,
                           k: int = 3, dim: int | None = DEFAULT_DIM) -> DataFrame:
     """For every training file of a group (``*`` for all), its ``k`` most similar other files."""
-    model = fit_tfidf(train_docs(spark, data_dir, group), dim=dim)
+    model = fit_tfidf(train_docs(spark, data_dir, group), dim=dim, materialize=True)
     return V.top_similar(model.weights, k)
 
 
@@ -184,7 +192,7 @@ def pair_cosine(spark: SparkSession, data_dir: str, pairs: DataFrame | None = No
     from corvina.operators.ordering import next_in_group
 
     docs = train_docs(spark, data_dir, group)
-    model = fit_tfidf(docs, dim=dim)
+    model = fit_tfidf(docs, dim=dim, materialize=True)
     if pairs is None:
         pairs = (next_in_group(docs.select("group_name", "path"), "group_name", "path", "b")
                  .where(F.col("b").isNotNull()).select(F.col("path").alias("a"), "b"))
@@ -211,7 +219,7 @@ def sampled_pair_cosine(spark: SparkSession, data_dir: str, group: str = DEFAULT
         raise ValueError(f"no sample of group {group!r} came out non-empty")
 
     a, b = (first_of_sample(s) for s in seeds)
-    model = fit_tfidf(docs, dim=dim)
+    model = fit_tfidf(docs, dim=dim, materialize=True)
     pairs = spark.createDataFrame([(a, b)], "a string, b string")
     return V.pair_cosine(model.weights, pairs)
 
@@ -231,7 +239,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
 
 def _training_weights(spark: SparkSession, data_dir: str, dim: int):
     docs = train_docs(spark, data_dir)
-    model = fit_tfidf(docs, dim=dim, keep=("path", "group_name"))
+    model = fit_tfidf(docs, dim=dim, keep=("path", "group_name"), materialize=True)
     return docs, model
 
 
