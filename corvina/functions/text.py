@@ -3,7 +3,7 @@
 Everything here returns a ``Column`` built from ``pyspark.sql.functions`` so
 that it runs inside whole-stage code generation on the JVM.
 
-Splitting follows the classic JVM ``String.split`` contract that the corpus
+Splitting follows the classic JVM ``String.split`` behaviour that the corpus
 jobs rely on: a leading empty piece is kept, trailing empty pieces are
 dropped, an empty input gives one empty piece and an input made only of
 separators gives no piece at all.  Plain ``split`` keeps trailing empties, so

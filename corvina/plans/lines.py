@@ -101,7 +101,7 @@ def repeated_post_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------- equivalent SQL
 # Plain SQL statements of what the jobs return, over ``newsposts``.
 
 LINES_CTE = """l AS (SELECT path, CAST(generate_subscripts(arr, 1) AS BIGINT) AS line_no, unnest(arr) AS value

@@ -316,7 +316,7 @@ def word2vec_synonyms(spark: SparkSession, data_dir: str, word: str | None = Non
     return E.nearest_words(vectors, word, k)
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------- equivalent SQL
 # Plain SQL statements of what several jobs return, over the ``newsposts``
 # table, used to check the jobs in tests.  Features are terms here only
 # where a job's output does not depend on the hash.

@@ -91,7 +91,7 @@ def people_age_range(spark: SparkSession, data_dir: str, lo: int = 13, hi: int =
     return spark.sql(PEOPLE_IN_AGE_RANGE.format(table=table), args={"lo": lo, "hi": hi})
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------- equivalent SQL
 # Plain SQL statements of what the jobs return, over the raw line tables.
 
 _PLAY_TOKENS = """t AS (SELECT unnest(CASE WHEN value <> '' AND st = '' THEN []::VARCHAR[]

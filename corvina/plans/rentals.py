@@ -115,7 +115,7 @@ def rental_regression_tree(spark: SparkSession, data_dir: str, depth: int = 5, b
     return model.transform(data).select("instant", "label", "prediction")
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------- equivalent SQL
 # Plain SQL statements of what the jobs return, over ``rental_hours``.
 
 _R = ("(SELECT * FROM rental_hours WHERE " +
