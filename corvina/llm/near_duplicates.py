@@ -166,6 +166,21 @@ def spanning_links(bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndar
     return pairs[:, 0], pairs[:, 1]
 
 
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """The row of ``docs`` with the smallest id of each near-duplicate group, with all its columns.
+
+    Of rows repeated under that id, one stays.  Rows without an id stay
+    unless a row with one is in their group.
+    """
+    groups = simhash_groups(docs, id_col, text_col, shingle_words, max_bits)
+    kept = materialize(groups.where("doc_id = component_id").select(F.col("component_id").alias("__id")).distinct(),
+                       "group-representatives")
+    named = docs.join(kept, F.col(id_col) == F.col("__id"), "left_semi").dropDuplicates([id_col])
+    nameless = docs.where(F.col(id_col).isNull())
+    return named.union(nameless) if docs.schema[id_col].nullable and not nameless.isEmpty() else named
+
+
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups over all documents, to keep one document of each."""
     return simhash_groups(read_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
