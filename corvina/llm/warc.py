@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -62,7 +63,8 @@ def read_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None,
     """Records and gaps of an archive: ``(start, end, headers, block)``, where a gap has no headers.
 
     Every record is checked: its version line, headers, length, the blank
-    lines after it and, in compressed archives, its member's checksum.  After
+    lines after it, a declared SHA-256 of its payload and, in compressed
+    archives, its member's checksum.  After
     a failed check, reading goes on at the next place where a record passes
     them all, and the bytes in between are a gap.
     """
@@ -101,7 +103,7 @@ def _record_at(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | None
     if not START.match(data, at) or head_end < 0:
         return None
     lines = data[at:head_end].split(b"\r\n")[1:]
-    if not all(b":" in line for line in lines):
+    if not all(b":" in line and b"\0" not in line for line in lines):
         return None
     headers = {k.strip().decode("latin-1").lower(): v.strip().decode("utf-8", "replace")
                for k, _, v in (line.partition(b":") for line in lines)}
@@ -109,9 +111,23 @@ def _record_at(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | None
         return None
     begin = head_end + len(HEADER_END)
     end = begin + int(headers["content-length"])
-    if data[end:end + 4] != b"\r\n\r\n":
+    block = data[begin:end]
+    if data[end:end + 4] != b"\r\n\r\n" or not _payload_is_whole(headers, block):
         return None
-    return end + 4, headers, data[begin:end]
+    return end + 4, headers, block
+
+
+def _payload(block: bytes) -> bytes:
+    """A block without the HTTP headers that it may start with."""
+    return block.partition(HEADER_END)[2] if block.startswith(b"HTTP/") else block
+
+
+def _payload_is_whole(headers: dict[str, str], block: bytes) -> bool:
+    """Whether a response's payload has the digest that its headers declare, if they do."""
+    kind, _, declared = headers.get("warc-payload-digest", "").partition(":")
+    if headers.get("warc-type") != "response" or kind != "sha256" or len(declared) != 64:
+        return True
+    return hashlib.sha256(_payload(block)).hexdigest() == declared
 
 
 RECORD = ("path string, start long, end long, record_type string, record_id string, refers_to string, "
@@ -127,20 +143,23 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(c.split()[0], {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
                              [c.split()[1]]) for c in RECORD.split(", ")])
+        def cells(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
         for batch in batches:
             for name, content in zip(*batch.columns):
                 rows, held = [], 0
                 for start, end, headers, block in read_records(content.as_py()):
                     h = headers or {"warc-type": "gap"}
-                    http, _, payload = block.partition(HEADER_END) if block.startswith(b"HTTP/") else (b"", b"", block)
+                    payload = _payload(block)
                     rows.append((name.as_py(), start, end, h.get("warc-type"), h.get("warc-record-id"),
                                  h.get("warc-refers-to"), h.get("warc-target-uri"), h.get("warc-payload-digest"), payload))
                     held += len(payload)
                     if held > 1 << 22:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                        yield cells(rows)
                         rows, held = [], 0
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                    yield cells(rows)
 
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run, RECORD)
 
