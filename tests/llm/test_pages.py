@@ -58,8 +58,8 @@ def test_url_rules_and_learned_verdicts(spark):
     rows = [("https://A.Example.org/es/1?x", "a.example.org", "/es/1", "example.org/es/", "block"),
             ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
             ("http://badexample.org/en/12#t", "badexample.org", "/en/12", "org/", "allow"),
-            ("http://x.com/de/", "x.com", "/de/", "com/de/", "block"), ("http://x.com/dex", "x.com", "/dex", None, "allow"),
-            ("http://x.com?a=://b/c", "x.com", "", None, "allow"), ("no scheme.org/", "", "", None, "allow"),
+            ("http://x.com/de/", "x.com", "/de/", "com/de/", "block"), ("http://w.com/dex", "w.com", "/dex", None, "allow"),
+            ("http://w.com?a=://b/c", "w.com", "", None, "allow"), ("no scheme.org/", "", "", None, "allow"),
             (None, "", "", None, "allow"), ("", "", "", None, "allow"), ("://É.org/", "É.org", "/", "org/", "allow"),
             ("http://y.net/de/shop/1", "y.net", "/de/shop/1", None, "block")]
     learned = [(100 + i, f"http://h{i}.com/de/shop/{i}") for i in range(30)] + [(200 + i, f"http://k{i}.com/fr/{i}") for i in range(40)]
