@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Characters that are not part of a word piece: the complement of the ASCII
 # word class (letters, digits and underscore).
-NON_WORD = "[^A-Za-z0-9_]+"
+NON_WORD = "[^A-Za-z0-9_]"
 # Characters up to U+0020 (spaces, tabs and control characters).
 CONTROL_OR_SPACE = "[\\x00-\\x20]"
 
@@ -26,13 +26,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_dropping_trailing(text: str | Column, separator: str) -> Column:
-    """Split ``text`` on the regex ``separator`` with JVM split semantics."""
+def split_dropping_trailing(text: str | Column, character: str, runs: bool = False) -> Column:
+    """Split ``text`` at every ``character`` (a regex class), or at every run of them.
+
+    Trailing separators are looked for only where a run of them begins, so
+    the time stays proportional to the text's length.
+    """
     t = _col(text)
-    stripped = F.regexp_replace(t, f"(?:{separator})+\\z", "")
+    stripped = F.regexp_replace(t, f"(?<!{character}){character}++\\z", "")
     return (
         F.when((t != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, separator))
+        .otherwise(F.split(stripped, f"{character}+" if runs else character))
     )
 
 
@@ -42,7 +46,7 @@ def word_pieces(text: str | Column) -> Column:
     The split happens before lower-casing so that characters which lower-case
     into ASCII (such as the Kelvin sign) still act as separators.
     """
-    return F.transform(split_dropping_trailing(text, NON_WORD), lambda p: F.lower(p))
+    return F.transform(split_dropping_trailing(text, NON_WORD, runs=True), lambda p: F.lower(p))
 
 
 def space_tokens(text: str | Column) -> Column:
@@ -57,12 +61,13 @@ def comma_fields(text: str | Column) -> Column:
 
 def trim_controls(text: str | Column) -> Column:
     """Strip characters up to U+0020 from both ends, like the JVM ``trim``."""
-    return F.regexp_replace(_col(text), f"\\A{CONTROL_OR_SPACE}+|{CONTROL_OR_SPACE}+\\z", "")
+    end = f"(?<!{CONTROL_OR_SPACE}){CONTROL_OR_SPACE}++\\z"
+    return F.regexp_replace(_col(text), f"\\A{CONTROL_OR_SPACE}+|{end}", "")
 
 
 def trim_spaces_tabs(text: str | Column) -> Column:
     """Strip spaces and tabs from both ends."""
-    return F.regexp_replace(_col(text), "\\A[ \\t]+|[ \\t]+\\z", "")
+    return F.regexp_replace(_col(text), "\\A[ \\t]+|(?<![ \\t])[ \\t]++\\z", "")
 
 
 def utf16_length(text: str | Column) -> Column:

@@ -2,7 +2,7 @@
 
 Training uses ``pyspark.ml.feature.Word2Vec``; the vocabulary (words seen at
 least ``min_count`` times) is built by Spark and the training runs in
-``partitions`` partitions.  Nearest words are computed as a distributed
+partitions whose number follows the input.  Nearest words are computed as a distributed
 scan of the vector table against one query vector.
 """
 
@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 
 def fit_word2vec(sentences: DataFrame, tokens_col: str = "tokens", size: int = 100,
                  window: int = 5, min_count: int = 5, step: float = 0.025,
-                 iterations: int = 1, seed: int = 42, partitions: int = 1,
-                 max_sentence_length: int = 1 << 20) -> DataFrame:
+                 iterations: int = 1, seed: int = 42,
+                 partition_tokens: int = 1_000_000) -> DataFrame:
     """``word, vector``: fitted embeddings as ``array<float>``.
 
-    Each row's token list is one sentence; ``max_sentence_length`` is large
-    so that a whole document stays one sentence.
+    Each row's token list is one sentence, however long it is.  Training
+    runs in a partition for every ``partition_tokens`` tokens.
     """
+    length = F.size(tokens_col)
+    longest, total = sentences.agg(F.max(length), F.sum(length)).first()
     w2v = Word2Vec(vectorSize=size, windowSize=window, minCount=min_count, stepSize=step,
-                   maxIter=iterations, seed=seed, numPartitions=partitions,
-                   maxSentenceLength=max_sentence_length, inputCol=tokens_col, outputCol="_v")
+                   maxIter=iterations, seed=seed, numPartitions=-(-(total or 1) // partition_tokens),
+                   maxSentenceLength=max(1, longest or 1), inputCol=tokens_col, outputCol="_v")
     model = w2v.fit(sentences.select(tokens_col))
     return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
 

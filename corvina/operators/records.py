@@ -30,7 +30,7 @@ def parse_play_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     A line is valid when, after trailing spaces are removed, it is three runs
     of ASCII digits separated by single spaces, each fitting a ``bigint``.
     """
-    body = F.regexp_replace("value", " +\\z", "")
+    body = F.rtrim("value")
     parts = F.split(body, " ")
     p = lines.select("value", body.alias("body"), parts.alias("parts"))
     ok = F.col("body").rlike(PLAY_LINE)

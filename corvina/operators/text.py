@@ -16,7 +16,7 @@ from corvina.functions.text import NON_WORD, split_dropping_trailing, word_piece
 
 def explode_pieces(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per piece: the ``keep`` columns, ``pos`` and lower-cased ``term``."""
-    exploded = docs.select(*keep, F.posexplode(split_dropping_trailing(text_col, NON_WORD)).alias("pos", "piece"))
+    exploded = docs.select(*keep, F.posexplode(split_dropping_trailing(text_col, NON_WORD, runs=True)).alias("pos", "piece"))
     return exploded.select(*keep, "pos", F.lower("piece").alias("term"))
 
 

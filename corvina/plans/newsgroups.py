@@ -7,17 +7,24 @@ training files ``C`` before any narrower filter is applied.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvina.functions.hashing import DEFAULT_DIM
+from corvina.functions.text import path_part
+from corvina.operators import bayes as NB
 from corvina.operators import text as T
 from corvina.operators import tfidf as V
+from corvina.operators.lines import partition_profile
+from corvina.session import scratch_path
 from corvina.sources.corpus import training_posts, with_path_parts
 from corvina.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_GROUP = "rec.sport.curling"
 STOPWORD_K = 20
 
@@ -201,22 +208,23 @@ def pair_cosine(spark: SparkSession, data_dir: str, pairs: DataFrame | None = No
 
 def sampled_pair_cosine(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP,
                         fraction: float = 0.1, seeds: tuple[int, int] = (42, 43),
-                        dim: int | None = DEFAULT_DIM, attempts: int = 20) -> DataFrame:
+                        dim: int | None = DEFAULT_DIM) -> DataFrame:
     """Cosine between the first files of two with-replacement samples of a group.
 
     Stop words and IDF come from all training files.  A sample that comes
-    out empty is drawn again with the seed moved on by 1000, up to
-    ``attempts`` times; only the sampled paths reach the driver.
+    out empty is drawn again with the seed moved on by 1000; only the sampled
+    paths reach the driver.  A group without files is an error.
     """
     docs = train_docs(spark, data_dir)
     members = docs.where(F.col("group_name") == group).select("path")
 
+    if fraction <= 0 or members.isEmpty():
+        raise ValueError(f"group {group!r} has no files to sample")
+
     def first_of_sample(seed: int) -> str:
-        for i in range(attempts):
-            row = members.sample(True, fraction, seed + 1000 * i).limit(1).collect()
-            if row:
-                return row[0]["path"]
-        raise ValueError(f"no sample of group {group!r} came out non-empty")
+        while not (row := members.sample(True, fraction, seed).take(1)):
+            seed += 1000
+        return row[0]["path"]
 
     a, b = (first_of_sample(s) for s in seeds)
     model = fit_tfidf(docs, dim=dim, materialize=True)
@@ -244,36 +252,36 @@ def _training_weights(spark: SparkSession, data_dir: str, dim: int):
 
 
 def newsgroup_naive_bayes(spark: SparkSession, data_dir: str, smoothing: float = 0.1,
-                          dim: int = DEFAULT_DIM, profile: bool = False) -> DataFrame:
+                          dim: int = DEFAULT_DIM, output: str | None = None) -> DataFrame:
     """Multinomial Naive Bayes (smoothing 0.1) on TF-IDF rows, the group folder as the class.
 
     Returns the model as rows: each class and observed feature, plus one
     NULL-feature row per class holding the default for unseen features.
-    With ``profile`` the rows per input partition are logged as a side output.
+    The rows are kept as a table in ``output`` (by default in the shared
+    scratch folder), from which ``naive_bayes_classify`` can score later, and
+    the rows per input partition are logged.
     """
-    from corvina.operators import bayes as NB
-    from corvina.operators.lines import partition_profile
-
     docs, model = _training_weights(spark, data_dir, dim)
-    if profile:
-        import logging
-        logging.getLogger(__name__).info(
-            "rows per partition: %s", [tuple(r) for r in partition_profile(docs).collect()])
+    log.info("rows per partition: %s", [tuple(r) for r in partition_profile(docs).collect()])
     nb = NB.fit(model.weights, docs.select("path", "group_name"), dim, smoothing)
-    return NB.model_rows(nb)
+    output = output or scratch_path(spark, "naive-bayes")
+    NB.model_rows(nb).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
 
 
 def naive_bayes_classify(spark: SparkSession, data_dir: str, smoothing: float = 0.1,
-                         dim: int = DEFAULT_DIM) -> DataFrame:
+                         dim: int = DEFAULT_DIM, saved_model: str | None = None) -> DataFrame:
     """Classify test-split files with the model fitted on the training split.
 
     Test files use the training stop words and IDF; features unseen in
-    training weigh ``tf * ln(N + 1)``.
+    training weigh ``tf * ln(N + 1)``.  ``saved_model`` names a table that
+    ``newsgroup_naive_bayes`` has kept; without it the model is fitted here.
     """
-    from corvina.operators import bayes as NB
-
     docs, model = _training_weights(spark, data_dir, dim)
-    nb = NB.fit(model.weights, docs.select("path", "group_name"), dim, smoothing)
+    if saved_model:
+        nb = NB.from_rows(spark.read.parquet(saved_model))
+    else:
+        nb = NB.fit(model.weights, docs.select("path", "group_name"), dim, smoothing)
     test = training_posts(posts(spark, data_dir), prefix="/corpus/news/test/") \
         .select("path", F.col("content").alias("text"))
     test_tf = V.term_frequencies(T.explode_tokens(test, model.stopwords), dim)
@@ -281,24 +289,40 @@ def naive_bayes_classify(spark: SparkSession, data_dir: str, smoothing: float =
     return NB.classify(nb, test_w, test)
 
 
+def newsgroup_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the Naive Bayes classifier for each group, over all test files."""
+    judged = naive_bayes_classify(spark, data_dir) \
+        .select(path_part("path", -2).alias("group_name"), "predicted")
+    sides = judged.select(F.explode(F.array(
+        F.struct("group_name", F.lit(1).alias("is"), F.lit(0).alias("said"), F.lit(0).alias("both")),
+        F.struct(F.col("predicted").alias("group_name"), F.lit(0).alias("is"), F.lit(1).alias("said"),
+                 (F.col("group_name") == F.col("predicted")).cast("int").alias("both")))).alias("s"))
+    counts = sides.groupBy("s.group_name").agg(
+        F.sum("s.is").alias("n_files"), F.sum("s.said").alias("n_predicted"), F.sum("s.both").alias("n_correct"))
+    correct = F.col("n_correct")
+    return counts.select(
+        "*", F.try_divide(correct, "n_predicted").alias("precision"), F.try_divide(correct, "n_files").alias("recall"),
+        (2 * correct / (F.col("n_files") + F.col("n_predicted"))).alias("f1"))
+
+
 def _sport_sentences(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
     docs = train_docs(spark, data_dir, group)
     return T.token_arrays(docs, T.stopword_list(docs))
 
 
 def word2vec_vectors(spark: SparkSession, data_dir: str, group: str = "rec.sport.*",
-                     min_count: int = 5, partitions: int = 1) -> DataFrame:
+                     min_count: int = 5) -> DataFrame:
     """100-dimensional skip-gram vectors of every token seen at least 5 times in the sport groups."""
     from corvina.operators import embeddings as E
 
     sentences = _sport_sentences(spark, data_dir, group)
-    vectors = E.fit_word2vec(sentences, min_count=min_count, partitions=partitions)
+    vectors = E.fit_word2vec(sentences, min_count=min_count)
     counts = E.token_counts(sentences, min_count=min_count)
     return counts.join(vectors, "word").select("word", "n", "vector")
 
 
 def word2vec_synonyms(spark: SparkSession, data_dir: str, word: str | None = None,
-                      k: int = 10, group: str = "rec.sport.*", partitions: int = 1) -> DataFrame:
+                      k: int = 10, group: str = "rec.sport.*") -> DataFrame:
     """The ``k`` words nearest ``word`` in the sport groups' embeddings.
 
     Without a word, the most frequent kept word is used.
@@ -306,7 +330,7 @@ def word2vec_synonyms(spark: SparkSession, data_dir: str, word: str | None = Non
     from corvina.operators import embeddings as E
 
     sentences = _sport_sentences(spark, data_dir, group)
-    vectors = E.fit_word2vec(sentences, partitions=partitions)
+    vectors = E.fit_word2vec(sentences)
     if word is None:
         top = E.token_counts(sentences).join(vectors.select("word"), "word") \
             .orderBy(F.col("n").desc(), F.col("word").asc()).limit(1).collect()

@@ -1,7 +1,7 @@
 """Jobs over raw line tables: play counts, purchases and people.
 
-Parsing jobs write the typed records and the quarantined lines as tables
-when given output folders, and return the typed records.
+Parsing jobs write the typed records and the quarantined lines as tables, by
+default to the shared scratch folder, and return the typed records as written.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corvina.operators import lines as L
 from corvina.operators import records as R
+from corvina.session import scratch_path
 from corvina.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -30,27 +31,22 @@ def play_tokens_by_length(spark: SparkSession, data_dir: str, m: int = 100) -> D
 
 def write_parsed(valid: DataFrame, rejected: DataFrame, output: str | None,
                  quarantine: str | None) -> DataFrame:
-    """Write the typed rows and the rejected lines; return the typed rows as written."""
+    """Write the typed rows and the rejected lines, log how many there are, return the typed rows."""
     spark = valid.sparkSession
-    if quarantine:
-        rejected.write.mode("overwrite").parquet(quarantine)
-    if output:
-        valid.write.mode("overwrite").parquet(output)
-        return spark.read.parquet(output)
-    return valid
-
-
-def line_counts(valid: DataFrame, rejected: DataFrame) -> dict[str, int]:
-    """Valid and rejected line counts, as a report."""
-    return {"valid": valid.count(), "rejected": rejected.count()}
+    output = output or scratch_path(spark, "parsed-lines")
+    quarantine = quarantine or scratch_path(spark, "rejected-lines")
+    rejected.write.mode("overwrite").parquet(quarantine)
+    valid.write.mode("overwrite").parquet(output)
+    written = spark.read.schema(valid.schema).parquet(output)
+    log.info("%d valid lines in %s, %d rejected in %s", written.count(), output,
+             spark.read.schema(rejected.schema).parquet(quarantine).count(), quarantine)
+    return written
 
 
 def parse_play_lines(spark: SparkSession, data_dir: str, output: str | None = None,
-                     quarantine: str | None = None, report: bool = False) -> DataFrame:
+                     quarantine: str | None = None) -> DataFrame:
     """Typed ``user_id, artist_id, plays`` records from the raw play lines; bad lines set aside."""
     valid, rejected = R.parse_play_lines(read_table(spark, data_dir, "play_lines"))
-    if report:
-        log.info("play lines: %s", line_counts(valid, rejected))
     return write_parsed(valid, rejected, output, quarantine)
 
 

@@ -181,7 +181,7 @@ def parse_rental_lines(lines: DataFrame, marker: str = "instant") -> tuple[DataF
     f = F.split("value", ",")
     parsed = [F.lit(None).cast(t) for _, t in COLUMNS]
     for i, (name, t) in enumerate(COLUMNS):
-        text = f.getItem(i)
+        text = F.get(f, F.lit(i))
         if t == "date":
             parsed[i] = F.when(text.rlike("\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
         elif t == "double":

@@ -38,7 +38,8 @@ def training_posts(posts: DataFrame, group: str | None = None,
         return posts.where(p.startswith(prefix))
     if "*" in group:
         head = group.split("*", 1)[0]
-        like = prefix + group.replace("*", "%") + "/%"
+        literal = re.sub(r"([\\%_])", r"\\\1", group)
+        like = prefix + literal.replace("*", "%") + "/%"
         return posts.where(p.startswith(prefix + head) & p.like(like))
     return posts.where(p.startswith(f"{prefix}{group}/"))
 

@@ -34,8 +34,9 @@ def event_time(value: str | Column = "value") -> Column:
 
 
 def host(value: str | Column = "value") -> Column:
+    """The line's second space-separated field (NULL when there is none)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.split(v, " ").getItem(1)
+    return F.get(F.split(v, " "), F.lit(1))
 
 
 def read_log_files(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -58,6 +59,12 @@ def _start(writer, trigger_seconds: float | None, available_now: bool) -> Stream
     return writer.start()
 
 
+def run_for(query: StreamingQuery, seconds: float) -> None:
+    """Let ``query`` run for the given time, then stop it; its checkpoint lets it resume."""
+    query.awaitTermination(seconds)
+    query.stop()
+
+
 def error_lines(stream: DataFrame, sink: str, checkpoint: str, trigger_seconds: float = 1.0,
                 available_now: bool = False) -> StreamingQuery:
     """Keep the error lines and append them, unchanged, to a parquet sink."""
@@ -89,6 +96,36 @@ def error_counts_by_minute(stream: DataFrame, sink: str, checkpoint: str, latene
     return _start(w, trigger_seconds, available_now)
 
 
+def unplaced_error_lines(stream: DataFrame, sink: str, checkpoint: str, trigger_seconds: float = 1.0,
+                         available_now: bool = False) -> StreamingQuery:
+    """Set aside the error lines without a readable event time or without a host.
+
+    The counts by minute cannot place them; they are appended, unchanged, to
+    a sink of their own.
+    """
+    unplaced = event_time().isNull() | (F.coalesce(host(), F.lit("")) == "")
+    w = stream.where(is_error() & unplaced).select("received_at", "value").writeStream.format("parquet") \
+        .option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
+    return _start(w, trigger_seconds, available_now)
+
+
+def error_counts_by_host_minute(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "2 hours",
+                                trigger_seconds: float = 1.0, available_now: bool = False) -> StreamingQuery:
+    """Error lines per host and event-time minute, each count emitted once when final.
+
+    Lines up to ``lateness`` late are counted.  Lines without event time or
+    host are left to :func:`unplaced_error_lines`.
+    """
+    lines = stream.select(event_time().alias("event_time"), host().alias("host"), "value") \
+        .where(F.col("event_time").isNotNull() & (F.col("host") != "")).withWatermark("event_time", lateness)
+    # Lines without errors move the watermark too, so they are not filtered out before.
+    counts = lines.groupBy("host", F.window("event_time", "1 minute")).agg(F.count_if(is_error()).alias("n")) \
+        .where("n > 0").select("host", F.col("window.start").alias("minute_start"), "n")
+    w = counts.writeStream.format("parquet").option("path", sink) \
+        .option("checkpointLocation", checkpoint).outputMode("append")
+    return _start(w, trigger_seconds, available_now)
+
+
 def host_error_counts(stream: DataFrame, sink: str, checkpoint: str, trigger_seconds: float = 1.0,
                       available_now: bool = False) -> StreamingQuery:
     """Running error count and latest arrival per host.
@@ -124,7 +161,7 @@ NEW_MESSAGE_SCHEMA = "value string, first_received_at timestamp"
 SEEN_STATE_SCHEMA = "first_received_at timestamp"
 
 
-def new_error_messages(stream: DataFrame, sink: str, checkpoint: str, retention_hours: float = 8 * 24,
+def new_error_messages(stream: DataFrame, sink: str, checkpoint: str, retention_hours: float,
                        trigger_seconds: float = 1.0, available_now: bool = False) -> StreamingQuery:
     """Pass each distinct error line on once, at its earliest arrival.
 

@@ -54,7 +54,7 @@ def test_host_counts_and_new_messages(spark):
     got = {r["host"]: (r["n"], r["last_received_at"]) for r in logs.current_host_counts(spark, sink).collect()}
     assert got == {"gw": (9, _ts(9)), "db": (2, _ts(11))}
     sink2, ckpt2 = os.path.join(base, "new"), os.path.join(base, "new-ckpt")
-    logs.new_error_messages(logs.read_log_files(spark, src), sink2, ckpt2, available_now=True).awaitTermination()
+    logs.new_error_messages(logs.read_log_files(spark, src), sink2, ckpt2, retention_hours=24, available_now=True).awaitTermination()
     firsts = {r["value"]: r["first_received_at"] for r in spark.read.parquet(sink2).collect()}
     expected = {}
     for t, v in rows:
