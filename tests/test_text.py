@@ -111,6 +111,7 @@ def test_pair_cosine_and_top_similar_match_brute_force(spark, corpus):
     paths = [r["path"] for r in corpus.collect()]
     pairs = spark.createDataFrame([(a, b) for a in paths for b in paths], "a string, b string")
     got = {(r["a"], r["b"]): r["cosine"] for r in V.pair_cosine(model.weights, pairs).collect()}
+    assert V.pair_cosine(model.weights, pairs.union(pairs)).count() == len(got)
     for (a, b), c in got.items():
         ref = cos(a, b)
         assert (c is None and ref is None) or c == pytest.approx(ref)
