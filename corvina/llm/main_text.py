@@ -1,22 +1,26 @@
 """The main text of web pages, separated from boilerplate by a minimum cut.
 
-A page is read as a list of text blocks.  A linear classifier scores each block by
-where it stands and how it is written; its costs are the capacities between the
-block and the two terminals.  Blocks that follow each other or share a parent
+A page is read as a list of text blocks.  A classifier, trained on the pages
+themselves, scores each block by how it is written, and what its elements declare
+adds to that; these costs are the capacities between the block and the two terminals.  Blocks that follow each other or share a parent
 element are tied, so that a doubtful block goes with those around it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from corvina.llm.block_classifier import PRIOR, features, fit
 from corvina.llm.min_cut import content_side
 from corvina.sources.tables import read_table
 
@@ -40,9 +44,8 @@ BOILERPLATE = re.compile(
 CONTENT = re.compile(r"(?i)(?<![a-z])(article\w*|main|content|post|entry|story|body-?text|prose)(?![a-z])")
 PURPOSE = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 
-#: The classifier: a positive sum speaks for content.
-WEIGHTS = {"bias": -1.0, "boilerplate": -10.0, "content": 5.0, "words": 0.1, "most_words": 3.0,
-           "sentence": 0.5, "heading": 0.7, "links": -3.0}
+#: What an element declares, as evidence beside the text's own.
+DECLARED = {"boilerplate": -10.0, "content": 5.0}
 TIE_NEIGHBOUR, TIE_PARENT = 0.3, 0.8
 
 
@@ -121,15 +124,13 @@ def read_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def score(block: Block) -> float:
-    """The classifier's sum for a block."""
-    w = WEIGHTS
-    return (w["bias"] + w.get(block.purpose, 0.0) + min(w["most_words"], w["words"] * (block.text.count(" ") + 1))
-            + w["sentence"] * (block.text[-1] in ".!?…\"'”") + w["heading"] * block.heading
-            + w["links"] * min(1.0, block.linked / len(block.text)))
+def score(block: Block, weights: Sequence[float]) -> float:
+    """The evidence that a block is content; a positive sum speaks for it."""
+    written = features(block.text, block.linked, block.heading)
+    return DECLARED.get(block.purpose, 0.0) + sum(w * x for w, x in zip(weights, written))
 
 
-def main_text(page: str | None) -> str:
+def main_text(page: str | None, weights: Sequence[float] = tuple(PRIOR.values())) -> str:
     """The content blocks of a whole page, joined by empty lines."""
     blocks = read_blocks(page or "")
     ties = [(i, i + 1, TIE_NEIGHBOUR) for i in range(len(blocks) - 1)]
@@ -138,19 +139,46 @@ def main_text(page: str | None) -> str:
         if block.parent in last:
             ties.append((last[block.parent], i, TIE_PARENT))
         last[block.parent] = i
-    kept = content_side([score(b) for b in blocks], ties)
+    kept = content_side([score(b, weights) for b in blocks], ties)
     return "\n\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 
+def train_classifier(pages: DataFrame, html_col: str = "html", sample_pages: int = 2000) -> tuple[float, ...]:
+    """Classifier weights from the blocks that declare their purpose on about ``sample_pages`` pages.
+
+    The pages are drawn by a hash of their text, so that the same table gives
+    the same weights however it is partitioned.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = Counter((*features(b.text, b.linked, b.heading), b.purpose == "content")
+                           for page in batch.column(0) for b in read_blocks(page.as_py()) if b.purpose)
+            if seen:
+                cells = [pa.array(map(float, c)) for c in zip(*seen)]
+                yield pa.RecordBatch.from_arrays([*cells, pa.array(seen.values(), pa.int64())], [*PRIOR, "content", "n"])
+
+    share = min(1.0, sample_pages / max(1, pages.count()))
+    drawn = pages.select(html_col).where(F.col(html_col).isNotNull() & (
+        F.pmod(F.xxhash64(html_col), F.lit(1_000_000)) < share * 1_000_000))
+    keys = [*PRIOR, "content"]
+    counted = drawn.mapInArrow(run, ", ".join(f"{k} double" for k in keys) + ", n long") \
+        .groupBy(keys).agg(F.sum("n")).orderBy(keys).collect()
+    cells = np.array(counted, dtype=float).reshape(-1, len(keys) + 1)
+    return fit(cells[:, :-2], cells[:, -2], cells[:, -1])
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
-                      html_col: str = "html") -> DataFrame:
+                      html_col: str = "html", sample_pages: int = 2000) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every row of ``pages``.
 
-    Null and empty pages have an empty text; repeated rows each get their row.
+    The classifier is trained on about ``sample_pages`` of them first.  Null
+    and empty pages have an empty text; repeated rows each get their row.
     """
+    weights = train_classifier(pages, html_col, sample_pages)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py()) for page in batch.column(2)]
+            texts = [main_text(page.as_py(), weights) for page in batch.column(2)]
             cells = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(cells, ["page_id", "url", "text", "n_chars"])
 

@@ -10,7 +10,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corvina.llm.main_text import extract_main_text, main_text
+from corvina.llm.block_classifier import PRIOR
+from corvina.llm.main_text import extract_main_text, main_text, train_classifier
 from corvina.llm.min_cut import content_side
 from corvina.llm.url_rules import judge_urls
 from corvina.llm.warc import archived_payloads, read_archives, read_records, write_pages
@@ -107,3 +108,15 @@ def test_main_text_without_article_markup():
     text = "A paragraph of some length that tells the reader about the matter, as articles do. " * 2
     page = f"<div><a>x</a> <a>y</a></div><div><h2>Title</h2><p>{text}</p><p>So.</p><p>{text}</p></div><div><a>next</a></div>"
     assert main_text(page) == f"Title\n\n{text.strip()}\n\nSo.\n\n{text.strip()}"
+
+
+def test_classifier_learns_from_declared_blocks(spark):
+    # Made-up pages: here lines in links are articles and plain sentences are menus, against the prior.
+    link, plain = "<a href=x>Some words that lead on</a>", "Some words that end with a full stop."
+    odd = "".join(f"<article><p>{link}</p></article><nav><p>{plain}</p></nav>" for _ in range(300))
+    pages = spark.createDataFrame([(i, "u", odd + f"<!-- {i} -->") for i in range(9)] + [(9, "u", None)], PAGES)
+    weights = train_classifier(pages)
+    unmarked = f"<div><div><p>{plain}</p><p>{plain}</p></div><hr><div><p>{link}</p><p>{link}</p></div></div>"
+    assert main_text(unmarked, weights) == "\n\n".join(["Some words that lead on"] * 2)
+    assert train_classifier(pages.repartition(7)) == weights
+    assert train_classifier(pages.limit(0)) == tuple(PRIOR.values())
