@@ -99,16 +99,21 @@ def gradient_descent(summary: GramSummary, iterations: int = 100, step: float =
 
 
 def least_squares(summary: GramSummary, rcond: float = 1e-10) -> np.ndarray:
-    """Minimum-norm solution of the normal equations.
+    """The solution of the normal equations with the smallest norm.
 
-    One-hot blocks make ``X'X`` singular; the pseudo-inverse drops the
-    null directions, and ``X w`` is then the projection of ``y`` onto the
-    span of the feature columns, which is unique.
+    One-hot blocks make ``X'X`` singular: some directions change no fitted
+    value.  They are told from the others after scaling every column to
+    length one, so that a slot counts however few of the rows use it.  The
+    fitted values ``X w`` are the projection of ``y`` onto the feature columns.
     """
-    vals, vecs = np.linalg.eigh(summary.gram)
-    cutoff = rcond * max(vals.max(initial=0.0), 1.0)
-    inv = np.where(vals > cutoff, 1.0 / np.where(vals > cutoff, vals, 1.0), 0.0)
-    return vecs @ (inv * (vecs.T @ summary.xty))
+    length = np.sqrt(np.diag(summary.gram))
+    scale = 1.0 / np.where(length > 0, length, 1.0)
+    vals, vecs = np.linalg.eigh(summary.gram * np.outer(scale, scale))
+    null = vals <= rcond * max(vals.max(initial=0.0), 1.0)
+    used = vecs[:, ~null]
+    w = scale * (used @ ((used.T @ (scale * summary.xty)) / vals[~null]))
+    free, _ = np.linalg.qr(scale[:, None] * vecs[:, null])
+    return w - free @ (free.T @ w)
 
 
 def weights_table(spark, layout: SlotLayout, w: np.ndarray) -> DataFrame:
@@ -117,9 +122,12 @@ def weights_table(spark, layout: SlotLayout, w: np.ndarray) -> DataFrame:
 
 
 def predict(df: DataFrame, layout: SlotLayout, w: np.ndarray) -> DataFrame:
-    """Add ``prediction = x . w``; the weights travel as a literal of ``d`` numbers."""
+    """Add ``prediction = x . w``; the weights travel as a literal of ``d`` numbers.
+
+    A categorical value without a slot adds nothing.
+    """
     warr = F.array(*[F.lit(float(v)) for v in w])
-    terms = [F.element_at(warr, c + 1) for c in layout.index_columns(named=False)]
+    terms = [F.coalesce(F.element_at(warr, c + 1), F.lit(0.0)) for c in layout.index_columns(named=False)]
     terms += [F.col(c).cast("double") * F.lit(float(w[layout.numeric_index(k)]))
               for k, c in enumerate(layout.numeric)]
     pred = terms[0]

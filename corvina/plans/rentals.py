@@ -103,18 +103,52 @@ def rental_least_squares_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(r, layout, w)
 
 
+def _tree_rows(r: DataFrame) -> DataFrame:
+    """``instant, label, features``, with the twelve fields as numbers in a vector."""
+    fields = r.select("instant", F.col(LABEL).cast("double").alias("label"),
+                      *[F.col(c).cast("double").alias(c) for c in FEATURES])
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(fields) \
+        .select("instant", "label", "features")
+
+
 def rental_regression_tree(spark: SparkSession, data_dir: str, depth: int = 5, bins: int = 32,
                            seed: int = 42) -> DataFrame:
     """Fit a variance regression tree on the twelve fields as numbers and score its own rows."""
-    r = model_rows(rentals(spark, data_dir)).select(
-        "instant", F.col(LABEL).cast("double").alias("label"),
-        *[F.col(c).cast("double").alias(c) for c in FEATURES])
-    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(r)
-    model = DecisionTreeRegressor(maxDepth=depth, maxBins=bins, impurity="variance",
-                                  seed=seed).fit(data)
+    data = _tree_rows(model_rows(rentals(spark, data_dir)))
+    model = DecisionTreeRegressor(maxDepth=depth, maxBins=bins, impurity="variance", seed=seed).fit(data)
     return model.transform(data).select("instant", "label", "prediction")
 
 
+def forecast_error(r: DataFrame, cutoff: str, depth: int = 5, bins: int = 32, seed: int = 42) -> DataFrame:
+    """Fit all regressors on the rows before ``cutoff`` and compare their errors on the others.
+
+    One row: the numbers of training and test rows and the root-mean-square
+    error of the mean training count, of both linear models and of the tree.
+    Errors are null without training or without test rows.
+    """
+    early = F.coalesce(F.col("dteday") < F.lit(cutoff).cast("date"), F.lit(False))
+    train, test = r.where(early), r.where(~early)
+    n_train, mean = train.agg(F.count("*"), F.avg(LABEL)).first()
+    names = ["mean_rmse", "descent_rmse", "least_squares_rmse", "tree_rmse"]
+    counts = [F.lit(n_train).cast("long").alias("n_train"), F.count("*").alias("n_test")]
+    if not n_train:
+        return test.agg(*counts, *[F.lit(None).cast("double").alias(n) for n in names])
+    layout = FE.slot_layout(train, CATEGORICAL, NUMERIC)
+    summary = RG.gram_summary(train, layout, LABEL)
+    tree = DecisionTreeRegressor(maxDepth=depth, maxBins=bins, impurity="variance", seed=seed).fit(_tree_rows(train))
+    scored = test.withColumn("mean_rmse", F.lit(mean))
+    for name, w in (("descent_rmse", RG.gradient_descent(summary)), ("least_squares_rmse", RG.least_squares(summary))):
+        scored = RG.predict(scored, layout, w).withColumnRenamed("prediction", name)
+    vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    scored = tree.transform(vector.transform(scored)).withColumnRenamed("prediction", "tree_rmse")
+    return scored.agg(*counts, *[F.sqrt(F.avg(F.pow(F.col(n) - F.col(LABEL), F.lit(2.0)))).alias(n) for n in names])
+
+
+def rental_forecast_error(spark: SparkSession, data_dir: str, cutoff: str = "2026-10-01") -> DataFrame:
+    """How well the rental regressors, fitted on earlier hours, predict the later ones."""
+    return forecast_error(model_rows(rentals(spark, data_dir)), cutoff)
+
+
 # ------------------------------------------------------- equivalent SQL
 # Plain SQL statements of what the jobs return, over ``rental_hours``.
 
