@@ -13,7 +13,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -151,10 +151,8 @@ def host_error_counts(stream: DataFrame, sink: str, checkpoint: str, trigger_sec
 
 def current_host_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The latest row per host from the change log of :func:`host_error_counts`."""
-    log = spark.read.parquet(sink)
-    w = Window.partitionBy("host").orderBy(F.col("batch_id").desc())
-    return (log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .select("host", "n", "last_received_at"))
+    latest = F.max(F.struct("batch_id", "n", "last_received_at")).alias("latest")
+    return spark.read.parquet(sink).groupBy("host").agg(latest).select("host", "latest.n", "latest.last_received_at")
 
 
 NEW_MESSAGE_SCHEMA = "value string, first_received_at timestamp"
