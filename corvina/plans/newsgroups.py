@@ -19,6 +19,7 @@ from corvina.operators import bayes as NB
 from corvina.operators import text as T
 from corvina.operators import tfidf as V
 from corvina.operators.lines import partition_profile
+from corvina.operators.similarity import similar_pairs, top_similar
 from corvina.session import scratch_path
 from corvina.sources.corpus import training_posts, with_path_parts
 from corvina.sources.tables import read_table
@@ -186,7 +187,17 @@ def similar_documents_all(spark: SparkSession, data_dir: str, group: str = DEFAU
                           k: int = 3, dim: int | None = DEFAULT_DIM) -> DataFrame:
     """For every training file of a group (``*`` for all), its ``k`` most similar other files."""
     model = fit_tfidf(train_docs(spark, data_dir, group), dim=dim, materialize=True)
-    return V.top_similar(model.weights, k)
+    return top_similar(model.weights, k).drop("n_shared")
+
+
+def similar_documents_threshold(spark: SparkSession, data_dir: str, group: str = "*", threshold: float = 0.5,
+                                dim: int | None = DEFAULT_DIM) -> DataFrame:
+    """Near-duplicate report: all pairs of training files with a TF-IDF cosine of at least ``threshold``.
+
+    Cross-posts between groups are pairs, too.  A file without any weight is in none.
+    """
+    model = fit_tfidf(train_docs(spark, data_dir, group), dim=dim, materialize=True)
+    return similar_pairs(model.weights, threshold)
 
 
 def pair_cosine(spark: SparkSession, data_dir: str, pairs: DataFrame | None = None,

@@ -11,6 +11,7 @@ from corvina.functions.hashing import feature_index
 from corvina.functions.text import content_lines, space_tokens, split_dropping_trailing, utf16_length, word_pieces
 from corvina.operators import text as T
 from corvina.operators import tfidf as V
+from corvina.operators.similarity import top_similar
 from corvina.plans.newsgroups import fit_tfidf
 
 
@@ -115,7 +116,7 @@ def test_pair_cosine_and_top_similar_match_brute_force(spark, corpus):
     for (a, b), c in got.items():
         ref = cos(a, b)
         assert (c is None and ref is None) or c == pytest.approx(ref)
-    top = V.top_similar(model.weights, 3).collect()
+    top = top_similar(model.weights, 3).collect()
     for r in top:
         assert r["a"] != r["b"] and r["cosine"] > 0
         assert r["cosine"] == pytest.approx(cos(r["a"], r["b"]))
