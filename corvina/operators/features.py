@@ -74,7 +74,7 @@ def slot_layout(df: DataFrame, categorical: list[str], numeric: list[str],
     dic = category_dictionaries(df, categorical)
     rows = dic.orderBy("pos", "idx").limit(max_slots + 1).collect()
     if len(rows) + len(numeric) > max_slots:
-        raise ValueError(f"more than {max_slots} one-hot slots; use a sparse solver")
+        raise ValueError(f"more than {max_slots} one-hot slots; drop or group the values of some columns")
     index_of: dict[str, dict[str, int]] = {c: {} for c in categorical}
     slots: list[str] = []
     for r in rows:
