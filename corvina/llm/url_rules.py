@@ -1,8 +1,9 @@
-"""URL verdicts from host rules and from token combinations that go with them.
+"""URL verdicts from host rules and from token combinations that go with labels.
 
-URLs that a rule decides serve as labels: frequent pattern mining finds which
-combinations of host and path tokens go with a verdict, and the combinations that
-are frequent and reliable enough decide the URLs that no rule covers.
+A page's URL ends in the number of its document, and some documents have labels.
+Frequent pattern mining finds which combinations of host and path tokens go with
+good or bad documents, and the combinations that are frequent and reliable enough
+decide the URLs that no host rule covers.
 """
 
 from __future__ import annotations
@@ -50,6 +51,22 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, segments), lambda t: ~t.endswith(":")))
 
 
+def document_number(path: Column) -> Column:
+    """The number that is the last segment of a path, with or without a file extension; else null."""
+    return F.regexp_extract(path, "/([0-9]+)(?:\\.[A-Za-z]+)?/?$", 1).try_cast("long")
+
+
+def label_verdicts(labels: DataFrame) -> DataFrame:
+    """``(doc_id, verdict)``: ``block`` for toxic or poor documents, ``allow`` for good ones that are not toxic.
+
+    Of several labels of a document the worst counts; undecided documents are left out.
+    """
+    worst = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    return worst.select("doc_id", F.when((F.col("quality") == 0) | (F.col("toxic") == 1), "block")
+                        .when((F.col("quality") == 1) & (F.col("toxic") == 0), "allow").alias("verdict")) \
+        .where("verdict is not null")
+
+
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """``(tokens, verdict, confidence, support)`` from ``labelled`` (tokens, verdict).
 
@@ -70,11 +87,13 @@ def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -
     return found.join(implied.distinct(), ["tokens", "verdict"], "left_anti")
 
 
-def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
+def judge_urls(pages: DataFrame, labels: DataFrame, id_col: str = "page_id", url_col: str = "url",
                rules: Sequence[tuple[str, str, str]] = RULES, min_support: float = 0.01,
                min_confidence: float = 0.9, default: str = "allow") -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages``.
 
+    Combinations are mined from all pages whose document is in ``labels``
+    (doc_id, quality, toxic), also from those that a rule decides.
     A URL that no rule fits gets the verdict of the most confident mined
     combination whose tokens it all has (then the one with more support, then
     ``block``), or ``default``.  An inverted index leads from a URL's tokens to
@@ -84,7 +103,8 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     urls = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     urls = urls.withColumn("fit", rule_for(F.col("host"), F.col("path"), rules)) \
         .select("page_id", "host", "path", "fit.rule", "fit.verdict")
-    labelled = urls.where("rule is not null").select(url_tokens(F.col("host"), F.col("path")).alias("tokens"), "verdict")
+    labelled = urls.select(document_number(F.col("path")).alias("doc_id"), url_tokens(F.col("host"), F.col("path")).alias("tokens")) \
+        .join(label_verdicts(labels), "doc_id").select("tokens", "verdict")
     kinds = materialize(urls.where("rule is null").select(url_tokens(F.col("host"), F.col("path")).alias("has")).distinct(),
                         "url-kinds")
     mined = materialize(mine_rules(labelled, min_support, min_confidence), "pruned-url-rules")
@@ -104,4 +124,4 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts on the URLs of all pages."""
-    return judge_urls(read_table(spark, data_dir, "pages"))
+    return judge_urls(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "labels"))

@@ -17,6 +17,7 @@ from corvina.llm.url_rules import judge_urls
 from corvina.llm.warc import archived_payloads, read_archives, read_records, write_pages
 
 PAGES = "page_id long, url string, html string"
+LABELS = "doc_id long, quality int, toxic int"
 
 
 def test_archives_return_every_page(spark, tmp_path):
@@ -63,17 +64,29 @@ def test_url_rules_and_learned_verdicts(spark):
             ("http://w.com?a=://b/c", "w.com", "", None, "allow"), ("no scheme.org/", "", "", None, "allow"),
             (None, "", "", None, "allow"), ("", "", "", None, "allow"), ("://É.org/", "É.org", "/", "org/", "allow"),
             ("http://y.net/de/shop/1", "y.net", "/de/shop/1", None, "block")]
-    learned = [(100 + i, f"http://h{i}.com/de/shop/{i}") for i in range(30)] + [(200 + i, f"http://k{i}.com/fr/{i}") for i in range(40)]
+    learned = [(100 + i, f"http://h{i}.com/de/shop/{i}") for i in range(30)] + [(200 + i, f"http://k{i}.com/fr/{50 + i}") for i in range(40)]
     pages = spark.createDataFrame([*((i, r[0]) for i, r in enumerate(rows)), *learned], "page_id long, url string")
-    got = {r.page_id: tuple(r)[1:] for r in judge_urls(pages).collect()}
+    labels = spark.createDataFrame([(i, int(i >= 50), 0) for i in range(90)], LABELS)
+    got = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, labels).collect()}
     assert len(got) == len(rows) + 70
     for i, row in enumerate(rows):
         assert got[i] == row[1:], row
-    assert judge_urls(pages.limit(0)).collect() == []
-    alone = judge_urls(pages.where(F.col("page_id") == 4).union(pages.where(F.col("page_id") == 4))).collect()
+    assert judge_urls(pages.limit(0), labels).collect() == []
+    alone = judge_urls(pages.where(F.col("page_id") == 4).union(pages.where(F.col("page_id") == 4)), labels).collect()
     assert [r.verdict for r in alone] == ["allow", "allow"]
 
 
+def test_labels_and_not_host_rules_teach_url_verdicts(spark):
+    # All Spanish pages that a rule decides are blocked, but most labelled Spanish documents are good.
+    urls = [f"http://example.org/es/{i}" for i in range(20)] + [f"http://a.net/es/{i}.html" for i in range(20, 60)] \
+        + [f"http://b.net/it/{i}/?page=7" for i in range(60, 90)] + ["http://c.net/es/900", "http://c.net/it/901"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = [(i, 1, 0) for i in range(60)] + [(i, 1, 1) for i in range(60, 75)] + [(i, 0, None) for i in range(75, 90)]
+    got = {r.page_id: r.verdict for r in judge_urls(
+        pages, spark.createDataFrame([*labels, (61, 1, 0), (7, None, None)], LABELS)).collect()}
+    assert [got[i] for i in range(92)] == ["block"] * 20 + ["allow"] * 40 + ["block"] * 30 + ["allow", "block"]
+
+
 def test_cut_costs_least():
     rng = random.Random(8)
     for _ in range(200):
