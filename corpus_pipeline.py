@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corvina.llm.contamination import drop_contaminated
 from corvina.llm.near_duplicates import keep_one_of_each_group
-from corvina.llm.packing import pack, word_count
+from corvina.llm.packing import pack_texts
 from corvina.llm.quality import keep_good_documents
 from corvina.llm.secrets import mask_live_secrets
 from corvina.llm.tables import materialize
@@ -43,7 +43,7 @@ def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Assign every document to a padded batch."""
-    return pack(docs, word_count())
+    return pack_texts(docs)
 
 
 STAGES = [

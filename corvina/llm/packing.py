@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvina.llm.tables import materialize
+from corvina.llm.token_counts import count_tokens, default_model
 from corvina.sources.tables import read_table
 
 #: Lengths above this many tokens are rounded up by at most one part in as many,
@@ -14,12 +15,6 @@ from corvina.sources.tables import read_table
 EXACT_LENGTHS = 2048
 
 
-def word_count(text_col: str = "text") -> Column:
-    """Number of runs of anything but ASCII white space; 0 for null."""
-    words = F.regexp_count(F.col(text_col), F.lit("[^\\x20\\x09-\\x0D]+"))
-    return F.coalesce(words, F.lit(0)).cast("long")
-
-
 def padded_length(length: Column) -> Column:
     """``length``, rounded up above EXACT_LENGTHS to a multiple of a power of two."""
     step = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(length, F.lit(1)) / EXACT_LENGTHS)) + 1)
@@ -108,6 +103,11 @@ def pack(docs: DataFrame, length: Column, id_col: str = "doc_id", buckets: int =
                 (F.col("number") % per_batch).alias("place"))
 
 
-def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches of all documents by their length in words."""
-    return pack(read_table(spark, data_dir, "documents"), word_count())
+def pack_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``pack`` by the tokens of each text; the model defaults to the 32k piece model in ``TOKENIZER_DIR``."""
+    return pack(count_tokens(docs, model_path or default_model()), F.col("n_tokens"))
+
+
+def document_batches(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Batches of all documents by their length in tokens."""
+    return pack_texts(read_table(spark, data_dir, "documents"), model_path)

@@ -53,7 +53,11 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
         .withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def default_model() -> str:
+    """Path of the 32k piece model in ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Tokens of every document; the model defaults to the 32k piece model in ``TOKENIZER_DIR``."""
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(read_table(spark, data_dir, "documents"), path)
+    return count_tokens(read_table(spark, data_dir, "documents"), model_path or default_model())
