@@ -34,13 +34,19 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements that end an open one of the same kind.
 REPEATED = frozenset("p li dt dd tr td th option".split())
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog".split())
+BOILERPLATE_TAGS = frozenset("nav header footer aside menu dialog".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 #: Words in class, id or role that tell what an element is for.
 BOILERPLATE = re.compile(
     r"(?i)(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|header|footer|side-?bar|breadcrumbs?|"
     r"cookies?|consent|notices?|pop-?up|modal|newsletter|subscri\w*|sign-?up|log-?in|comments?|comment-?list|respond|"
     r"repl(?:y|ies)|disqus|shar(?:e|ing)|social|related|recommend\w*|widget|pagination|pager|copyright|toolbar)(?![a-z])")
+#: Of these, names of elements whose articles are not the page's own.
+FOREIGN = re.compile(r"(?i)(?<![a-z])(ads?|advert\w*|sponsor\w*|comments?|comment-?list|respond|repl(?:y|ies)|disqus|"
+                     r"related|recommend\w*)(?![a-z])")
+#: Names that tell how a page is laid out or what is open on it, not what the element is for.
+LAYOUT = re.compile(r"(?i)(?<![\w-])(?:(?:has|have|no|not|with|without|hide|show)[-_][\w-]+|"
+                    r"[\w-]+[-_](?:open|opened|closed?|collapsed?|expanded|enabled|disabled))(?![\w-])")
 CONTENT = re.compile(r"(?i)(?<![a-z])(article\w*|main|content|post|entry|story|body-?text|prose)(?![a-z])")
 PURPOSE = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 
@@ -59,19 +65,42 @@ class Block(NamedTuple):
 
 @lru_cache(4096)
 def purpose_of(tag: str, attributes: str, inherited: str) -> str:
-    """What an element is for; boilerplate stays so, whatever it holds."""
+    """What an element is for: ``boilerplate``, ``named`` or ``foreign`` boilerplate, ``content`` or nothing.
+
+    Boilerplate stays so, whatever it holds.  Where only a name says so, the
+    page's main part is content again, and so are articles unless they are
+    ``foreign``, such as comments.
+    """
     if inherited == "boilerplate" or tag in BOILERPLATE_TAGS and not (tag == "header" and inherited == "content"):
         return "boilerplate"
     names = " ".join(PURPOSE.findall(attributes))
-    if tag != "body" and BOILERPLATE.search(names):
-        return "boilerplate"
-    return "content" if tag in CONTENT_TAGS or CONTENT.search(names) else inherited
+    telling = LAYOUT.sub("", names)
+    if tag != "body" and BOILERPLATE.search(telling):
+        return "foreign" if inherited == "foreign" or FOREIGN.search(telling) else "named"
+    if tag == "main" or tag == "article" and inherited != "foreign":
+        return "content"
+    return "content" if inherited not in ("named", "foreign") and CONTENT.search(names) else inherited
+
+
+def judge_forms(blocks: list[Block], forms: list[int]) -> list[Block]:
+    """``blocks`` with those in forms as boilerplate, except in a form that holds most of the page.
+
+    ``forms`` has the form around each block, 0 for none, and less than 0
+    where an article or main part begins inside the form, which stays content.
+    """
+    held: Counter[int] = Counter()
+    for block, form in zip(blocks, forms):
+        if block.purpose != "boilerplate":
+            held[abs(form)] += len(block.text)
+    small = {form for form, size in held.items() if 2 * size <= held.total()}
+    return [b._replace(purpose="boilerplate") if form > 0 and form in small else b for b, form in zip(blocks, forms)]
 
 
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with references decoded and white space made single."""
     blocks: list[Block] = []
-    stack = [("", 0, "")]
+    forms: list[int] = []
+    stack = [("", 0, "", 0)]
     words: list[str] = []
     state = {"linked": 0, "in_link": 0}
     at = elements = 0
@@ -85,7 +114,9 @@ def read_blocks(page: str) -> list[Block]:
     def finish() -> None:
         text = " ".join(unescape("".join(words)).split())
         if text:
-            tag, element, purpose = stack[-1]
+            tag, element, purpose, form = stack[-1]
+            purpose = "boilerplate" if purpose in ("named", "foreign") else purpose
+            forms.append(form)
             parent = stack[-2][1] if tag in REPEATED or tag in HEADINGS else element
             blocks.append(Block(text, state["linked"], parent, purpose, tag in HEADINGS))
         words.clear()
@@ -118,10 +149,11 @@ def read_blocks(page: str) -> list[Block]:
                 while len(stack) > 1 and stack[-1][0] in REPEATED and (tag == stack[-1][0] or stack[-1][0] == "p"):
                     stack.pop()
                 elements += 1
-                stack.append((tag, elements, purpose_of(tag, found[3], stack[-1][2])))
+                form = elements if tag == "form" else -abs(stack[-1][3]) if tag in CONTENT_TAGS else stack[-1][3]
+                stack.append((tag, elements, purpose_of(tag, found[3], stack[-1][2]), form))
     add(page[at:])
     finish()
-    return blocks
+    return judge_forms(blocks, forms)
 
 
 def score(block: Block, weights: Sequence[float]) -> float:

@@ -117,6 +117,26 @@ def test_main_text(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+TEXT = "A paragraph of some length that tells the reader about the matter, as articles do. " * 2
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<form id=aspnetForm><div>", "</div></form>"), ("<form><article>", "</article></form>"),
+    ("<div class='page has-sidebar'>", "</div>"), ("<div class='no-sidebar'><main>", "</main></div>"),
+    ("<article class='post nav-open'>", "</article>"), ("<div class='widget'><article>", "</article></div>"),
+    ("<div class='comments'><main>", "</main></div>")])
+def test_wrappers_do_not_hide_the_text(start, end):
+    page = f"<body><nav><a>Home</a></nav>{start}<h1>Title</h1><p>{TEXT}</p><p>{TEXT}</p><footer>{TEXT}</footer>{end}</body>"
+    assert main_text(page) == f"Title\n\n{TEXT.strip()}\n\n{TEXT.strip()}"
+
+
+@pytest.mark.parametrize("other", [
+    f"<form><div class=content><p>{TEXT}</p></div></form>", f"<div class=comments><article><p>{TEXT}</p></article></div>",
+    f"<div class=sidebar><p>{TEXT}</p></div>", f"<aside><article><p>{TEXT}</p></article></aside>"])
+def test_forms_and_comments_beside_the_text_go(other):
+    assert main_text(f"<article><p>{TEXT}</p><p>{TEXT}</p></article>{other}") == f"{TEXT.strip()}\n\n{TEXT.strip()}"
+
+
 def test_main_text_without_article_markup():
     text = "A paragraph of some length that tells the reader about the matter, as articles do. " * 2
     page = f"<div><a>x</a> <a>y</a></div><div><h2>Title</h2><p>{text}</p><p>So.</p><p>{text}</p></div><div><a>next</a></div>"
