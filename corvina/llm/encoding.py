@@ -31,8 +31,8 @@ class WordEndTokenizer:
 
     #: What stands between white space, as the library tells it.
     chunks = staticmethod(re.compile(r"[\S\x1c-\x1f]+").findall)
-    #: Chunks whose ids are held at most; beyond, they are encoded anew.
-    MAX_CHUNKS = 400_000
+    #: Chunks, and words, whose ids are held at most; beyond, they are encoded anew.
+    MAX_CHUNKS = 800_000
 
     def __init__(self, definition: str):
         config = json.loads(definition)
@@ -60,6 +60,7 @@ class WordEndTokenizer:
         self.find_added = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.added else None
         self.texts = {i: t for t, i in (model["vocab"] | self.added).items()}
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def _words(self, parts: list[str]) -> list[list[str]]:
         """The words of each part; parts hold no white space."""
@@ -78,17 +79,21 @@ class WordEndTokenizer:
                  for part in (self.find_added.split(chunk) if self.find_added else [chunk]) if part]
         plain = [part for _, part in parts if part not in self.added]
         words = self._words(plain)
-        ids = self.encoder.encode({w for part in words for w in part})
+        for word, ids in self.encoder.encode({w for part in words for w in part if w not in self.words}).items():
+            self.words[word] = b"".join(i.to_bytes(4, "little") for i in ids)
         encoded = iter(words)
         for chunk, part in parts:
-            new = [self.added[part]] if part in self.added else [i for w in next(encoded) for i in ids[w]]
-            self.known[chunk] = self.known.get(chunk, b"") + b"".join(i.to_bytes(4, "little") for i in new)
+            ids = self.added[part].to_bytes(4, "little") if part in self.added else \
+                b"".join(map(self.words.__getitem__, next(encoded)))
+            self.known[chunk] = self.known.get(chunk, b"") + ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian 32-bit integers."""
         chunks = [self.chunks(text) for text in texts]
         if len(self.known) > self.MAX_CHUNKS:
             self.known.clear()
+        if len(self.words) > self.MAX_CHUNKS:
+            self.words.clear()
         self._learn({c for text in chunks for c in text if c not in self.known})
         return [b"".join(map(self.known.__getitem__, text)) for text in chunks]
 

@@ -27,6 +27,11 @@ class WordEncoder:
         self.tokens = tokens
         self.ranks = {pair: i for i, pair in enumerate(merges)}
         self.longest = max(map(len, tokens), default=0)
+        # How long the tokens are that end in certain three characters, longest first; shorter ones may always fit.
+        sizes: dict[str, set[int]] = {}
+        for token in tokens:
+            sizes.setdefault(token[-3:], {2, 1}).add(len(token))
+        self.sizes = {end: sorted(s, reverse=True) for end, s in sizes.items()}
         self.fits = lru_cache(1 << 18)(self._fits)
 
     def _fits(self, before: str, token: str) -> bool:
@@ -54,7 +59,7 @@ class WordEncoder:
             for c in word:
                 node = node.setdefault(c, {})
         found: dict[str, list[int]] = {}
-        ids, fits, longest = self.tokens, self.fits, self.longest
+        ids, fits, longest, sizes = self.tokens, self.fits, self.longest, self.sizes
         # The last token of each prefix on the way to the current node, by the prefix's length.
         last = [""]
         stack = [(1, c, child) for c, child in root.items()]
@@ -65,9 +70,9 @@ class WordEncoder:
                 token = ""
                 # Before the end of a word only, a place is inside the word's last character.
                 if len(children) != 1 or END not in children:
-                    for start in range(len(tail)):
-                        token = tail[start:]
-                        if token in ids and fits(last[start - len(tail)], token):
+                    for size in sizes.get(tail[-3:], (2, 1)):
+                        token = tail[-size:]
+                        if token in ids and fits(last[-len(token)], token):
                             break
                     else:
                         raise ValueError(f"no token ends {tail!r}")
