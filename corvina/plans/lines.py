@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvina.operators import lines as L
+from corvina.operators.word_index import search_phrase, write_word_index
+from corvina.session import scratch_path
 from corvina.sources.corpus import training_posts, with_path_parts
 from corvina.sources.tables import read_table
 
@@ -101,6 +103,20 @@ def repeated_post_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg
 
 
+def phrase_search(spark: SparkSession, data_dir: str, phrase: str = "Curling Society",
+                  index: str | None = None) -> DataFrame:
+    """The lines of the corpus in which ``phrase`` begins, found through a stored word index.
+
+    Without ``index``, the corpus is indexed first, in the shared scratch
+    folder; later searches give the logged path and read nothing else.
+    """
+    if index is None:
+        index = scratch_path(spark, "word-index")
+        write_word_index(read_table(spark, data_dir, "newsposts"), index)
+        log.info("word index written to %s", index)
+    return search_phrase(spark, index, phrase)
+
+
 # ------------------------------------------------------- equivalent SQL
 # Plain SQL statements of what the jobs return, over ``newsposts``.
 
@@ -130,3 +146,10 @@ LOOKUP_POST_SQL = f"""WITH {_NAMES_CTE},
 rep AS (SELECT min(post_name) AS n FROM (SELECT post_name FROM names GROUP BY post_name HAVING count(*) >= 2))
 SELECT path, content FROM names
 WHERE post_name = coalesce((SELECT n FROM rep), (SELECT min(post_name) FROM names))"""
+
+PHRASE_SEARCH_SQL = f"""WITH {LINES_CTE},
+w AS (SELECT path, line_no, value, generate_subscripts(arr, 1) AS pos, lower(unnest(arr)) AS word
+      FROM (SELECT *, regexp_extract_all(value, '[A-Za-z0-9_]+') AS arr FROM l)),
+n AS (SELECT *, lead(word) OVER (PARTITION BY path ORDER BY line_no, pos) AS following FROM w)
+SELECT path, line_no, value AS line, count(*) AS n FROM n
+WHERE word = 'curling' AND following = 'society' GROUP BY path, line_no, value"""

@@ -20,6 +20,7 @@ from corvina.operators import text as T
 from corvina.operators import tfidf as V
 from corvina.operators.lines import partition_profile
 from corvina.operators.similarity import similar_pairs, top_similar
+from corvina.operators.word_pairs import adjacent_pairs, associated_pairs
 from corvina.session import scratch_path
 from corvina.sources.corpus import training_posts, with_path_parts
 from corvina.sources.tables import read_table
@@ -351,6 +352,14 @@ def word2vec_synonyms(spark: SparkSession, data_dir: str, word: str | None = Non
     return E.nearest_words(vectors, word, k)
 
 
+def word_pairs(spark: SparkSession, data_dir: str, least: int = 5, score: float = 10.83) -> DataFrame:
+    """Token pairs that follow each other in the training files far more often than chance."""
+    pairs = adjacent_pairs(tokenize_documents(spark, data_dir))
+    saved = scratch_path(spark, "word-pairs")
+    pairs.write.parquet(saved)
+    return associated_pairs(spark.read.schema(pairs.schema).parquet(saved), least, score)
+
+
 # ------------------------------------------------------- equivalent SQL
 # Plain SQL statements of what several jobs return, over the ``newsposts``
 # table, used to check the jobs in tests.  Features are terms here only
@@ -400,3 +409,19 @@ FROM counts QUALIFY rnk <= 10"""
 
 APPROX_TOP_TERMS_SQL = f"""WITH {_pieces_sql("true")}
 SELECT term, count(*) AS est FROM p GROUP BY term ORDER BY est DESC, term LIMIT 100"""
+
+WORD_PAIRS_SQL = f"""WITH {_pieces_sql(TRAIN_WHERE)},
+stop AS (SELECT list(term) AS stopped FROM (SELECT term FROM p GROUP BY term ORDER BY count(*) DESC, term LIMIT 20)),
+pieces AS (SELECT list_transform(CASE WHEN text <> '' AND st = '' THEN []::VARCHAR[]
+                  ELSE regexp_split_to_array(st, '[^A-Za-z0-9_]+') END, lambda x: lower(x)) AS arr FROM s),
+tokens AS (SELECT list_filter(arr, lambda x: NOT regexp_matches(x, '[0-9]') AND length(x) >= 2
+                              AND NOT list_contains(stopped, x)) AS t FROM pieces, stop),
+pairs AS (SELECT a, b, count(*) AS n FROM (SELECT unnest(t[1:len(t) - 1]) AS a, unnest(t[2:]) AS b FROM tokens
+          WHERE len(t) > 1) GROUP BY a, b),
+sums AS (SELECT a, b, n::DOUBLE AS n, sum(n) OVER (PARTITION BY a)::DOUBLE AS f, sum(n) OVER (PARTITION BY b)::DOUBLE AS s,
+                sum(n) OVER ()::DOUBLE AS total FROM pairs),
+cells AS (SELECT *, unnest([n, f - n, s - n, total - f - s + n]) AS o,
+                 unnest([f * s, f * (total - s), (total - f) * s, (total - f) * (total - s)]) / total AS e
+          FROM sums WHERE n >= 5 AND n * total > f * s)
+SELECT a, b, n::BIGINT AS n, 2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END) AS score
+FROM cells GROUP BY a, b, n HAVING score >= 10.83"""

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvina.operators import lines as L
+from corvina.operators import listeners as LI
 from corvina.operators import records as R
+from corvina.operators.samples import sample_per_group
 from corvina.session import scratch_path
 from corvina.sources.tables import read_table
 
@@ -87,6 +89,24 @@ def people_age_range(spark: SparkSession, data_dir: str, lo: int = 13, hi: int =
     return spark.sql(PEOPLE_IN_AGE_RANGE.format(table=table), args={"lo": lo, "hi": hi})
 
 
+def shared_listeners(spark: SparkSession, data_dir: str, artist: int = 1, summaries: str | None = None) -> DataFrame:
+    """Estimated listeners of every other artist, and how many of them ``artist`` has too.
+
+    Without ``summaries``, the play lines are summed up first, in the shared
+    scratch folder; other artists are then answered from the logged path, and new lines can be added to it.
+    """
+    if summaries is None:
+        summaries = scratch_path(spark, "listener-summaries")
+        LI.add_listeners(R.parse_play_lines(read_table(spark, data_dir, "play_lines"))[0], summaries)
+        log.info("listener summaries written to %s", summaries)
+    return LI.shared_listeners(spark, summaries, artist)
+
+
+def artist_play_sample(spark: SparkSession, data_dir: str, k: int = 100, seed: int = 42) -> DataFrame:
+    """A fair sample of up to ``k`` play records of each artist."""
+    return sample_per_group(R.parse_play_lines(read_table(spark, data_dir, "play_lines"))[0], "artist_id", k, seed)
+
+
 # ------------------------------------------------------- equivalent SQL
 # Plain SQL statements of what the jobs return, over the raw line tables.
 
