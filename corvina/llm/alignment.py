@@ -1,9 +1,9 @@
 """Aligns the tokens that two tokenizers make of the same texts.
 
-Both tokenizers encode a whole text first.  Where a token of each ends at the
-same byte and the next token of each begins with a space, the text is cut into
-windows, mostly of one word.  The same windows come up again and again, so the
-alignment of a window is kept under its two tuples of token ids.
+Where a token of each ends at the same byte and the next token of each begins
+with a space, a text is cut into windows, mostly of one word.  The same windows
+come up again and again, so their two tuples of token ids and the alignment of
+these are kept.
 
 Two tokens that end at the same byte are linked.  The bytes of the shorter one
 then end the longer one, so the vocabularies bound how many different pairs of
@@ -15,9 +15,11 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -73,70 +75,61 @@ def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> dict[int, bytes]
     return {i: bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces}
 
 
+class Alignment(NamedTuple):
+    """Token numbers of A and B, groups as text, and packed links; ``whole`` tells whether B's pieces spell the text."""
+
+    n_a: int
+    n_b: int
+    groups: str
+    links: bytes
+    whole: bool
+
+
 class Aligner:
     """Aligns the ids of a byte-level vocabulary (A) with those of a piece model (B)."""
 
+    #: Before a space between words, both have a token's end: neither has tokens with a space after a visible character.
+    anchors = re.compile(r"(?<=\S)(?= \S)")
     #: Windows whose alignment is held at most; beyond, they are aligned anew.
-    MAX_WINDOWS = 500_000
+    MAX_WINDOWS = 400_000
 
     def __init__(self, definition: str, model: bytes):
         self.a = ByteTokenizer(definition)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.a_sizes, self.a_spaced, _ = self._marks(self.a.bytes)
-        self.b_sizes, self.b_spaced, self.b_bytes = self._marks(piece_bytes(self.b))
-        self.a_size, self.b_size = (sizes.tolist().__getitem__ for sizes in (self.a_sizes, self.b_sizes))
-        # By the ids of both sides, packed as 32-bit integers, those of B inverted.
-        self.windows: dict[bytes, tuple[str, list[int]]] = {}
-
-    @staticmethod
-    def _marks(tokens: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """By id: the size of a token's bytes, whether they begin with a space, and the bytes."""
-        known = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-        return np.array([len(t) for t in known]), np.array([t[:1] == b" " for t in known]), known
-
-    def _align(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
-        """The groups of a window as text, and its linked pairs."""
-        groups, links = [], []
-        a_names, b_names = list(map(str, a)), list(map(str, b))
-        b_places = {end: place for place, end in enumerate(accumulate(map(self.b_size, b)), 1)}
+        self.b_bytes = piece_bytes(self.b)
+        if any(re.search(r"\S ", t.decode("utf-8", "replace")) for t in (*self.a.bytes.values(), *self.b_bytes.values())):
+            raise ValueError("some tokens hold a space after a visible character")
+        # A's ids spell a window's text, and B's follow from it, so the text stands for both tuples of ids.
+        self.windows: dict[str, Alignment] = {}
+
+    def _align(self, text: str, b: list[int]) -> Alignment:
+        """Align a window with B's ids ``b``."""
+        a, a_bytes, b_bytes = self.a.encode(text), self.a.bytes, self.b_bytes
+        if b"".join([b_bytes[i] for i in b]) != text.encode():
+            return Alignment(0, 0, "", b"", False)
+        groups, links, a_names, b_names = [], [], [str(i) for i in a], [str(i) for i in b]
+        b_places = {end: place for place, end in enumerate(accumulate([len(b_bytes[i]) for i in b]), 1)}
         first = second = 0
-        for place, end in enumerate(accumulate(map(self.a_size, a)), 1):
+        for place, end in enumerate(accumulate([len(a_bytes[i]) for i in a]), 1):
             if end in b_places:
                 both = b_places[end]
                 groups.append(f"{','.join(a_names[first:place])}|{','.join(b_names[second:both])}")
-                links.append(a[place - 1] << 32 | b[both - 1])
+                links += b[both - 1], a[place - 1]
                 first, second = place, both
-        return ";".join(groups), links
+        return Alignment(len(a), len(b), ";".join(groups), array("i", links).tobytes(), True)
 
-    def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, list[int]]]:
+    def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, bytes]]:
         """``(tokens of A, tokens of B, groups, links)`` of every text."""
         if len(self.windows) > self.MAX_WINDOWS:
             self.windows.clear()
-        known, b_bytes = self.windows, self.b_bytes.__getitem__
-        for text, b in zip(texts, self.b.encode([text or "" for text in texts], num_threads=1)):
-            # Byte-level ids always spell the text; pieces may come from a changed one.
-            if not text or b"".join(map(b_bytes, b)) != (" " + text).encode():
-                yield 0, 0, "", []
-                continue
-            a = self.a.encode(" " + text)
-            groups, links = [], []
-            a_ids, b_ids = np.array(a, "i4"), np.array(b, "i4")
-            a_packed, b_packed = a_ids.tobytes(), (~b_ids).tobytes()
-            a_cuts, b_cuts = self._cuts(a_ids, b_ids)
-            for i, i_end, j, j_end in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:]):
-                key = a_packed[4 * i:4 * i_end] + b_packed[4 * j:4 * j_end]
-                window = known.get(key)
-                if window is None:
-                    window = known[key] = self._align(a[i:i_end], b[j:j_end])
-                groups.append(window[0])
-                links += window[1]
-            yield len(a), len(b), ";".join(groups), links
-
-    def _cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
-        """Places in both lists of ids where the windows begin, and their ends."""
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        anchors = np.intersect1d(a_ends[:-1][self.a_spaced[a[1:]]], b_ends[:-1][self.b_spaced[b[1:]]], True)
-        return tuple([0, *(np.searchsorted(ends, anchors) + 1).tolist(), len(ends)] for ends in (a_ends, b_ends))
+        parts = [self.anchors.split(" " + text) if text else [] for text in texts]
+        new = list({part for text in parts for part in text if part not in self.windows})
+        # The piece model puts the space in front of a window there itself.
+        for part, b in zip(new, self.b.encode([part[1:] for part in new], num_threads=1)):
+            self.windows[part] = self._align(part, b)
+        for text in parts:
+            n_a, n_b, groups, links, whole = zip(*map(self.windows.__getitem__, text)) if text else ([],) * 5
+            yield (sum(n_a), sum(n_b), ";".join(groups), b"".join(links)) if text and all(whole) else (0, 0, "", b"")
 
 
 @lru_cache(1)
@@ -165,9 +158,11 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str, id_col: str =
             for start in range(0, batch.num_rows, BATCH_ROWS):
                 rows = batch.slice(start, BATCH_ROWS)
                 n_a, n_b, groups, links = zip(*aligner.align(rows.column(1).to_pylist()))
+                # A pair of 32-bit ids is one 64-bit number.
+                ends = np.cumsum([0, *(len(packed) // 8 for packed in links)])
+                lists = pa.ListArray.from_arrays(ends.astype("i4"), np.frombuffer(b"".join(links), "<i8"))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
-                     pa.array(links, pa.list_(pa.int64()))], ["doc_id", "n_a", "n_b", "groups", "links"])
+                    [rows.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), lists], ["doc_id", "n_a", "n_b", "groups", "links"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
