@@ -17,7 +17,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -46,8 +46,7 @@ class ByteTokenizer:
 
     def __init__(self, definition: str):
         config = json.loads(definition)
-        self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
+        self.definition = definition
         vocab, merges = config["model"]["vocab"], config["model"]["merges"]
         # Byte-level vocabularies write bytes as printable characters: these stand for themselves, the others
         # for U+0100 and up.
@@ -63,6 +62,12 @@ class ByteTokenizer:
         self.fast = tiktoken.Encoding("bytes", pat_str=WORDS, special_tokens={},
                                       mergeable_ranks={b: i for i, b in self.bytes.items()})
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, text: str) -> list[int]:
         if len(text) >= 50000 and self.long_run(text):
             return self.library.encode(text, add_special_tokens=False).ids

@@ -54,7 +54,7 @@ def automaton() -> ahocorasick.Automaton:
 
 def licence_family(name: str) -> str:
     """The label of a licence identifier: its name without version and variant."""
-    return re.sub(r"-(v?\d[\w.]*|only|or-later|clause)(?=-|$)|\+$", "", name.lower()) or name.lower()
+    return re.sub(r"-(v?\d[\w.]*|only|or-later|clause)(?=-|$)", "", name.lower().removesuffix("+")) or name.lower()
 
 
 def parse_expression(text: str) -> tuple[set[str], float]:

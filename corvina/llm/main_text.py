@@ -44,8 +44,8 @@ BOILERPLATE = re.compile(
 #: Of these, names of elements whose articles are not the page's own.
 FOREIGN = re.compile(r"(?i)(?<![a-z])(ads?|advert\w*|sponsor\w*|comments?|comment-?list|respond|repl(?:y|ies)|disqus|"
                      r"related|recommend\w*)(?![a-z])")
-#: Names that tell how a page is laid out or what is open on it, not what the element is for.
-LAYOUT = re.compile(r"(?i)(?<![\w-])(?:(?:has|have|no|not|with|without|hide|show)[-_][\w-]+|"
+#: Names that tell how a page is laid out, what is open on it or what an article is about, not what the element is for.
+LAYOUT = re.compile(r"(?i)(?<![\w-])(?:(?:has|have|no|not|with|without|hide|show|category|cat|tag|topic|format)[-_][\w-]+|"
                     r"[\w-]+[-_](?:open|opened|closed?|collapsed?|expanded|enabled|disabled))(?![\w-])")
 CONTENT = re.compile(r"(?i)(?<![a-z])(article\w*|main|content|post|entry|story|body-?text|prose)(?![a-z])")
 PURPOSE = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
@@ -68,17 +68,17 @@ def purpose_of(tag: str, attributes: str, inherited: str) -> str:
     """What an element is for: ``boilerplate``, ``named`` or ``foreign`` boilerplate, ``content`` or nothing.
 
     Boilerplate stays so, whatever it holds.  Where only a name says so, the
-    page's main part is content again, and so are articles unless they are
-    ``foreign``, such as comments.
+    page's main part is content again, and so are articles, whatever their own
+    names, unless these or those around them are ``foreign``, such as comments.
     """
     if inherited == "boilerplate" or tag in BOILERPLATE_TAGS and not (tag == "header" and inherited == "content"):
         return "boilerplate"
     names = " ".join(PURPOSE.findall(attributes))
     telling = LAYOUT.sub("", names)
+    if tag == "main" or tag == "article" and inherited != "foreign" and not FOREIGN.search(telling):
+        return "content"
     if tag != "body" and BOILERPLATE.search(telling):
         return "foreign" if inherited == "foreign" or FOREIGN.search(telling) else "named"
-    if tag == "main" or tag == "article" and inherited != "foreign":
-        return "content"
     return "content" if inherited not in ("named", "foreign") and CONTENT.search(names) else inherited
 
 

@@ -123,7 +123,8 @@ TEXT = "A paragraph of some length that tells the reader about the matter, as ar
 @pytest.mark.parametrize("start, end", [
     ("<form id=aspnetForm><div>", "</div></form>"), ("<form><article>", "</article></form>"),
     ("<div class='page has-sidebar'>", "</div>"), ("<div class='no-sidebar'><main>", "</main></div>"),
-    ("<article class='post nav-open'>", "</article>"), ("<div class='widget'><article>", "</article></div>"),
+    ("<article class='post nav-open'>", "</article>"), ("<article class='post category-social-media'>", "</article>"),
+    ("<article class='post tag-comments tag-banner'>", "</article>"), ("<article class='widget share'>", "</article>"), ("<div class='widget'><article>", "</article></div>"),
     ("<div class='comments'><main>", "</main></div>")])
 def test_wrappers_do_not_hide_the_text(start, end):
     page = f"<body><nav><a>Home</a></nav>{start}<h1>Title</h1><p>{TEXT}</p><p>{TEXT}</p><footer>{TEXT}</footer>{end}</body>"
@@ -132,7 +133,8 @@ def test_wrappers_do_not_hide_the_text(start, end):
 
 @pytest.mark.parametrize("other", [
     f"<form><div class=content><p>{TEXT}</p></div></form>", f"<div class=comments><article><p>{TEXT}</p></article></div>",
-    f"<div class=sidebar><p>{TEXT}</p></div>", f"<aside><article><p>{TEXT}</p></article></aside>"])
+    f"<div class=sidebar><p>{TEXT}</p></div>", f"<aside><article><p>{TEXT}</p></article></aside>",
+    f"<article class='comment depth-1'><p>{TEXT}</p></article>"])
 def test_forms_and_comments_beside_the_text_go(other):
     assert main_text(f"<article><p>{TEXT}</p><p>{TEXT}</p></article>{other}") == f"{TEXT.strip()}\n\n{TEXT.strip()}"
 

@@ -90,7 +90,7 @@ def test_states_can_be_dropped_at_any_time(monkeypatch):
 
 
 @pytest.mark.parametrize("text, labels, free", [
-    ("MIT", {"mit"}, 1.0), ("MIT OR GPL-2.0-only", {"mit", "gpl"}, 1.0), ("MIT AND GPL-2.0", {"mit", "gpl"}, 0.4),
+    ("GPL-2.0+", {"gpl"}, 0.4), ("LGPL-2.1+ OR GPL-3.0", {"lgpl", "gpl"}, 0.6), ("MIT", {"mit"}, 1.0), ("MIT OR GPL-2.0-only", {"mit", "gpl"}, 1.0), ("MIT AND GPL-2.0", {"mit", "gpl"}, 0.4),
     ("GPL-2.0 OR MIT AND CC-BY-NC-4.0", {"gpl", "mit", "cc-by-nc"}, 0.4),
     ("(GPL-2.0 OR MIT) AND CC-BY-NC-4.0", {"gpl", "mit", "cc-by-nc"}, 0.1),
     ("GPL-2.0-or-later WITH Classpath-exception-2.0", {"gpl"}, 0.7), ("((MIT", {"mit"}, 1.0), ("MIT AND", {"mit"}, 1.0),
