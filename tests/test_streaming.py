@@ -78,3 +78,17 @@ def test_minute_counts_with_late_line(spark):
     q.stop()
     got = sorted((r["minute_start"], r["n"]) for r in spark.read.parquet(sink).collect())
     assert got == [(_ts(1), 1), (_ts(10), 1), (_ts(40), 1)]
+
+
+def test_stream_that_runs_for_a_set_time(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    src, sink, ckpt = (os.path.join(base, x) for x in ("src", "sink", "ckpt"))
+    # Made-up lines, one a file.
+    lines = [_line(i, "h", f"error {i}") for i in range(6)]
+    for i, line in enumerate(lines):
+        _write(spark, src, [(_ts(i), line)])
+    query = logs.error_lines(logs.read_log_files(spark, src), sink, ckpt, trigger_seconds=2)
+    logs.run_for(query, 3)
+    assert not query.isActive and query.exception() is None
+    logs.error_lines(logs.read_log_files(spark, src), sink, ckpt, available_now=True).awaitTermination()
+    assert sorted(r["value"] for r in spark.read.parquet(sink).collect()) == lines
