@@ -40,6 +40,10 @@ def category_dictionaries(df: DataFrame, columns: list[str]) -> DataFrame:
             .select("pos", "column_name", "value", "idx", "offset"))
 
 
+class TooManySlots(ValueError):
+    """There are more one-hot slots than a dense solver takes."""
+
+
 @dataclass
 class SlotLayout:
     """Slot numbering of a one-hot plus numeric feature vector."""
@@ -59,7 +63,7 @@ class SlotLayout:
         for c in self.categorical:
             mapping = self.index_of[c]
             m = F.create_map(*[x for v, i in sorted(mapping.items(), key=lambda kv: kv[1])
-                               for x in (F.lit(v), F.lit(i))])
+                               for x in (F.lit(v), F.lit(i))]).cast("map<string,int>")
             e = m[F.col(c).cast("string")]
             cols.append(e.alias(f"_i_{c}") if named else e)
         return cols
@@ -74,7 +78,7 @@ def slot_layout(df: DataFrame, categorical: list[str], numeric: list[str],
     dic = category_dictionaries(df, categorical)
     rows = dic.orderBy("pos", "idx").limit(max_slots + 1).collect()
     if len(rows) + len(numeric) > max_slots:
-        raise ValueError(f"more than {max_slots} one-hot slots; drop or group the values of some columns")
+        raise TooManySlots(f"more than {max_slots} one-hot slots")
     index_of: dict[str, dict[str, int]] = {c: {} for c in categorical}
     slots: list[str] = []
     for r in rows:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvina.operators import features as FE
-from corvina.operators import regression as RG
 from corvina.operators import stats as S
+from corvina.operators.linear_model import fit_linear
 from corvina.sources.tables import read_table
 
 CATEGORICAL = ["season", "yr", "mnth", "hr", "holiday", "weekday", "workingday", "weathersit"]
@@ -69,38 +69,26 @@ def rental_one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.one_hot_rows(model_rows(rentals(spark, data_dir)), CATEGORICAL, NUMERIC)
 
 
-def _fit(spark: SparkSession, data_dir: str, solver: str):
-    r = model_rows(rentals(spark, data_dir))
-    layout = FE.slot_layout(r, CATEGORICAL, NUMERIC)
-    summary = RG.gram_summary(r, layout, LABEL)
-    w = RG.gradient_descent(summary) if solver == "gd" else RG.least_squares(summary)
-    return r, layout, w
-
-
 def rental_linear_regression(spark: SparkSession, data_dir: str, iterations: int = 100,
                              step: float = 0.01) -> DataFrame:
     """Weights of 100 full-batch gradient-descent steps (step 0.01, no intercept), per slot."""
     r = model_rows(rentals(spark, data_dir))
-    layout = FE.slot_layout(r, CATEGORICAL, NUMERIC)
-    w = RG.gradient_descent(RG.gram_summary(r, layout, LABEL), iterations, step)
-    return RG.weights_table(spark, layout, w)
+    return fit_linear(r, CATEGORICAL, NUMERIC, LABEL, iterations=iterations, step=step).weights
 
 
-def _scored(r: DataFrame, layout, w) -> DataFrame:
-    return RG.predict(r, layout, w).select(
+def _fitted_values(r: DataFrame, exact: bool) -> DataFrame:
+    return fit_linear(r, CATEGORICAL, NUMERIC, LABEL, exact).predict(r).select(
         "instant", F.col(LABEL).cast("double").alias("label"), "prediction")
 
 
 def rental_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual versus predicted count of every record under the gradient-descent model."""
-    r, layout, w = _fit(spark, data_dir, "gd")
-    return _scored(r, layout, w)
+    return _fitted_values(model_rows(rentals(spark, data_dir)), exact=False)
 
 
 def rental_least_squares_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted values of the converged least-squares model: the projection of the counts."""
-    r, layout, w = _fit(spark, data_dir, "exact")
-    return _scored(r, layout, w)
+    return _fitted_values(model_rows(rentals(spark, data_dir)), exact=True)
 
 
 def _tree_rows(r: DataFrame) -> DataFrame:
@@ -133,12 +121,10 @@ def forecast_error(r: DataFrame, cutoff: str, depth: int = 5, bins: int = 32, se
     counts = [F.lit(n_train).cast("long").alias("n_train"), F.count("*").alias("n_test")]
     if not n_train:
         return test.agg(*counts, *[F.lit(None).cast("double").alias(n) for n in names])
-    layout = FE.slot_layout(train, CATEGORICAL, NUMERIC)
-    summary = RG.gram_summary(train, layout, LABEL)
     tree = DecisionTreeRegressor(maxDepth=depth, maxBins=bins, impurity="variance", seed=seed).fit(_tree_rows(train))
     scored = test.withColumn("mean_rmse", F.lit(mean))
-    for name, w in (("descent_rmse", RG.gradient_descent(summary)), ("least_squares_rmse", RG.least_squares(summary))):
-        scored = RG.predict(scored, layout, w).withColumnRenamed("prediction", name)
+    for name, exact in (("descent_rmse", False), ("least_squares_rmse", True)):
+        scored = fit_linear(train, CATEGORICAL, NUMERIC, LABEL, exact).predict(scored).withColumnRenamed("prediction", name)
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     scored = tree.transform(vector.transform(scored)).withColumnRenamed("prediction", "tree_rmse")
     return scored.agg(*counts, *[F.sqrt(F.avg(F.pow(F.col(n) - F.col(LABEL), F.lit(2.0)))).alias(n) for n in names])
