@@ -103,9 +103,9 @@ def pack(docs: DataFrame, length: Column, id_col: str = "doc_id", buckets: int =
                 (F.col("number") % per_batch).alias("place"))
 
 
-def pack_texts(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id") -> DataFrame:
+def pack_texts(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id", memory: float = 1.0) -> DataFrame:
     """``pack`` by the tokens of each text; the model defaults to the 32k piece model in ``TOKENIZER_DIR``."""
-    return pack(count_tokens(docs, model_path or default_model(), id_col), F.col("n_tokens"))
+    return pack(count_tokens(docs, model_path or default_model(), id_col, memory=memory), F.col("n_tokens"))
 
 
 def document_batches(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

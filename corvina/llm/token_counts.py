@@ -24,23 +24,24 @@ def read_pieces(path: str) -> dict[str, float]:
 
 
 @lru_cache(1)
-def _transducer(pieces: tuple[tuple[str, float], ...]) -> PieceTransducer:
+def _transducer(pieces: tuple[tuple[str, float], ...], memory: float) -> PieceTransducer:
     """One for each Python worker, so that states compiled for one task serve the next."""
-    return PieceTransducer(dict(pieces))
+    return PieceTransducer(dict(pieces), memory)
 
 
 def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text",
-                 limit: int = 4096) -> DataFrame:
+                 limit: int = 4096, memory: float = 1.0) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens, over_limit)`` for every row, from its whole text.
 
     Counts equal those of the model's library without begin and end tokens.
     A null text counts as empty and has none.  The model is read here and
-    its pieces are sent along, so executors need no model file.
+    its pieces are sent along, so executors need no model file.  A smaller
+    share of ``memory`` makes counting slower, not less exact.
     """
     pieces = tuple(read_pieces(model_path).items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = _transducer(pieces)
+        transducer = _transducer(pieces, memory)
         for batch in batches:
             counts = transducer.count(text.as_py() or "" for text in batch.column(2))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts)],

@@ -33,8 +33,10 @@ class PieceTransducer:
     MAX_STATES = 250_000
     MAX_CHUNKS = 400_000
 
-    def __init__(self, pieces: dict[str, float]):
+    def __init__(self, pieces: dict[str, float], memory: float = 1.0):
+        """``memory`` is the share of the states and chunks that are held."""
         self.pieces = pieces
+        self.MAX_STATES, self.MAX_CHUNKS = int(self.MAX_STATES * memory), int(self.MAX_CHUNKS * memory)
         self.children: dict[tuple[int, str], int] = {}
         self.ends: dict[int, str] = {}
         self.inner: set[int] = set()
