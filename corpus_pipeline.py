@@ -43,9 +43,10 @@ def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Assign every document to a padded batch, and return it whole with its place there."""
-    # Rows may lack an id or share one, so each gets a number of its own.
-    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")
-    places = pack_texts(rows, id_col="__row").withColumnRenamed("doc_id", "__row")
+    # Rows may lack an id or share one, so each gets its number in the written table, which is the same on every reading.
+    rows = docs.withColumn("__row", F.monotonically_increasing_id())
+    # Executors also sort whole texts here, so counting tokens gets less memory.
+    places = pack_texts(rows, id_col="__row", memory=0.3).withColumnRenamed("doc_id", "__row")
     return rows.join(places, "__row").drop("__row")
 
 
