@@ -7,10 +7,10 @@ by the distinct repositories and owners that hold them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvina.llm.tables import materialize
+from corvina.llm.tables import materialize, text_key
 from corvina.sources.tables import read_table
 
 #: Patterns of the kinds that are always reported, in their order, with the group that is the secret itself.
@@ -23,6 +23,8 @@ SHORTEST_ASSIGNED = 6
 #: Other long tokens with digits and letters in both cases; reported only if few owners have them.
 TOKEN = ("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", 0)
 MASK = "<secret>"
+#: Matches whose places are added up at a time; growing one list over all matches of a text would copy it for each.
+BLOCK_MATCHES = 100
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
@@ -31,6 +33,7 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    start_of_text = F.struct(F.lit(0).alias("at"), F.array(none).alias("blocks"))
 
     def add(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
@@ -39,7 +42,14 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
         return F.struct(end.alias("at"), F.when(part["match"].isNull(), done["spans"])
                         .otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
 
-    folded = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    def add_block(done: Column, block: Column) -> Column:
+        return F.aggregate(block, F.struct(done["at"].alias("at"), none.alias("spans")), add, lambda b: F.struct(
+            b["at"].alias("at"), F.concat(done["blocks"], F.array(b["spans"])).alias("blocks")))
+
+    # The one-element array hands the parts to the inner functions as a value, not as work to repeat.
+    blocks = F.transform(F.array(parts), lambda p: F.transform(
+        F.sequence(F.lit(1), F.size(p), F.lit(BLOCK_MATCHES)), lambda i: F.slice(p, i, BLOCK_MATCHES)))[0]
+    folded = F.aggregate(blocks, start_of_text, add_block, lambda done: F.flatten(done["blocks"]))
     return F.when(text.rlike(pattern), folded).otherwise(none)
 
 
@@ -67,7 +77,7 @@ def candidates(text: Column) -> Column:
 
 def judged_spans(docs: DataFrame, id_col: str, text_col: str, repo_col: str, owner_col: str,
                  example_owners: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``docs`` with a ``row`` number and their text's hash; and each row's reported ``spans``.
+    """The rows of ``docs`` with a ``row`` number and their text's key; and each row's reported ``spans``.
 
     A span is an ``example`` if at least ``example_owners`` owners, in as
     many repositories, have its secret.
@@ -75,7 +85,7 @@ def judged_spans(docs: DataFrame, id_col: str, text_col: str, repo_col: str, own
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = materialize(docs.select(
         F.col(id_col).alias("doc_id"), F.col(repo_col).alias("repo"), F.col(owner_col).alias("owner"),
-        F.xxhash64(text).alias("text_hash"), candidates(text).alias("spans"))
+        text_key(text).alias("text_key"), candidates(text).alias("spans"))
         .withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
     spans = found.where(F.size("spans") > 0).select("row", "repo", "owner", F.explode("spans").alias("span"))
     held = spans.groupBy(F.col("span.secret").alias("secret")) \
@@ -84,9 +94,17 @@ def judged_spans(docs: DataFrame, id_col: str, text_col: str, repo_col: str, own
                            .select("secret", F.lit(True).alias("example")), "example-secrets")
     judged = spans.join(examples, F.col("span.secret") == F.col("secret"), "left") \
         .select("row", F.col("span").withField("example", F.coalesce("example", F.lit(False))).alias("span"))
-    rows = judged.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("all")) \
-        .select("row", F.filter("all", lambda s: (s["kind"] != "token") | ~s["example"] & ~F.exists(
-            "all", lambda b: (b["kind"] != "token") & (b["start"] < s["end"]) & (s["start"] < b["end"]))).alias("spans"))
+    # A token is left out if a base span that begins before it reaches into it, or one that begins later begins within.
+    in_text = Window.partitionBy("row")
+    is_base = F.col("span.kind") != "token"
+    covered = F.max(F.when(is_base, F.col("span.end"))).over(
+        in_text.orderBy("span").rowsBetween(Window.unboundedPreceding, -1))
+    following = F.min(F.when(is_base, F.col("span.start"))).over(
+        in_text.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1))
+    free = (F.coalesce(covered, F.lit(0)) <= F.col("span.start")) & (
+        F.coalesce(following, F.col("span.end")) >= F.col("span.end"))
+    rows = judged.withColumn("free", free).where(is_base | ~F.col("span.example") & F.col("free")) \
+        .groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans"))
     return found.drop("spans"), rows
 
 
@@ -126,14 +144,14 @@ def mask_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       owner_col: str = "source", example_owners: int = 3) -> DataFrame:
     """``docs`` with every live-looking secret in ``text_col`` replaced by a mask; examples stay.
 
-    All rows and columns are kept; a row without an id is left as it is.
+    All rows and columns are kept.  What is masked depends on the text alone,
+    so rows without an id, or with one that others share, are masked too.
     """
     rows, spans = judged_spans(docs, id_col, text_col, repo_col, owner_col, example_owners)
     live = spans.withColumn("spans", F.filter("spans", lambda s: ~s["example"])).where(F.size("spans") > 0)
-    masks = materialize(live.join(rows, "row").dropDuplicates(["doc_id", "text_hash"])
-                        .select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"),
-                                F.array_sort(F.transform("spans", lambda s: F.struct(
-                                    s["value_start"].alias("start"), s["end"].alias("end")))).alias("__masks")),
+    masks = materialize(live.join(rows, "row").dropDuplicates(["text_key"])
+                        .select(F.col("text_key").alias("__text"), F.array_sort(F.transform("spans", lambda s: F.struct(
+                            s["value_start"].alias("start"), s["end"].alias("end")))).alias("__masks")),
                         "secret-masks")
     text = F.col(text_col)
 
@@ -145,7 +163,7 @@ def mask_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     masked = F.aggregate("__masks", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add,
                          lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    return docs.join(masks, (F.col(id_col) == F.col("__id")) & (F.xxhash64(text) == F.col("__hash")), "left") \
+    return docs.join(masks, text_key(text) == F.col("__text"), "left") \
         .withColumn(text_col, F.when(F.col("__masks").isNull(), text).otherwise(masked)).select(docs.columns)
 
 

@@ -67,6 +67,26 @@ def label_verdicts(labels: DataFrame) -> DataFrame:
         .where("verdict is not null")
 
 
+def stand_ins(labelled: DataFrame, min_support: float) -> DataFrame:
+    """``(token, rep)`` for every frequent token of ``labelled`` (row, tokens): the least of those it always occurs with.
+
+    Tokens that are always together, as in a long common path, would be mined
+    in all their combinations, twice as many with each token.  One of them says the same.
+    """
+    held = labelled.select("row", F.explode("tokens").alias("token"))
+    same = held.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("a"),
+                                     F.bit_xor(F.xxhash64("row", F.lit(1))).alias("b")) \
+        .where(F.col("n") >= min_support * labelled.count())
+    least = same.groupBy("n", "a", "b").agg(F.min("token").alias("rep"))
+    return same.join(least, ["n", "a", "b"]).select("token", "rep")
+
+
+def replaced(rows: DataFrame, key: str, column: str, reps: DataFrame) -> DataFrame:
+    """``(key, reps)``: the distinct stand-ins of each row's tokens; rows without a frequent token are left out."""
+    return rows.select(key, F.explode(column).alias("token")).join(reps, "token") \
+        .groupBy(key).agg(F.sort_array(F.collect_set("rep")).alias("reps"))
+
+
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """``(tokens, verdict, confidence, support)`` from ``labelled`` (tokens, verdict).
 
@@ -92,6 +112,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, id_col: str = "page_id", url
                min_confidence: float = 0.9, default: str = "allow") -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages``.
 
+    Tokens that always occur together on labelled pages count as one.
     Combinations are mined from all pages whose document is in ``labels``
     (doc_id, quality, toxic), also from those that a rule decides.
     A URL that no rule fits gets the verdict of the most confident mined
@@ -105,15 +126,19 @@ def judge_urls(pages: DataFrame, labels: DataFrame, id_col: str = "page_id", url
         .select("page_id", "host", "path", "fit.rule", "fit.verdict")
     labelled = urls.select(document_number(F.col("path")).alias("doc_id"), url_tokens(F.col("host"), F.col("path")).alias("tokens")) \
         .join(label_verdicts(labels), "doc_id").select("tokens", "verdict")
+    labelled = materialize(labelled.withColumn("row", F.monotonically_increasing_id()), "labelled-urls")
+    reps = materialize(stand_ins(labelled, min_support), "url-tokens")
+    baskets = labelled.join(replaced(labelled, "row", "tokens", reps), "row", "left") \
+        .select(F.coalesce("reps", F.array().cast("array<string>")).alias("tokens"), "verdict")
     kinds = materialize(urls.where("rule is null").select(url_tokens(F.col("host"), F.col("path")).alias("has")).distinct(),
                         "url-kinds")
-    mined = materialize(mine_rules(labelled, min_support, min_confidence), "pruned-url-rules")
+    mined = materialize(mine_rules(baskets, min_support, min_confidence), "pruned-url-rules")
     # A combination stands in the index under one of its tokens, so that each URL meets it once.
     index = mined.withColumn("token", F.col("tokens")[F.size("tokens") - 1])
     if mined.count() <= BROADCAST_RULES:
         index = F.broadcast(index)
-    best = kinds.withColumn("token", F.explode("has")).join(index, "token") \
-        .where(F.size(F.array_except("tokens", "has")) == 0) \
+    best = replaced(kinds, "has", "has", reps).withColumn("token", F.explode("reps")).join(index, "token") \
+        .where(F.size(F.array_except("tokens", "reps")) == 0) \
         .groupBy("has").agg(F.max(F.struct("confidence", "support", "verdict")).alias("best")) \
         .select("has", F.col("best.verdict").alias("mined"))
     best = materialize(best, "url-kind-verdicts")

@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,11 @@ from corvina.sources.tables import read_table
 VERSION = "WARC/1.1"
 #: Payloads from this size on are stored once; equal ones refer to that record.
 LEAST_SHARED_BYTES = 100
-#: Records in one archive file at most, so that a reader can hold a file.
+#: Names the way in which a revisit stands for an equal payload.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Records in one archive file at most, and bytes of their pages: readers take a file as one value of up to 2 GB.
 FILE_RECORDS = 2000
+FILE_BYTES = 1 << 30
 START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 #: Compressed bytes that are read at once.
 MEMBER_BYTES = 1 << 14
@@ -39,24 +43,32 @@ def write_pages(pages: DataFrame, path: str) -> None:
     rows = pages.select("page_id", F.coalesce(F.regexp_replace("url", "[\\r\\n]", ""), F.lit("")).alias("url"),
                         html.alias("html"))
     digest, size = F.sha2("html", 256), F.octet_length("html")
+    sizes = materialize(rows.select("page_id", digest.alias("digest"), size.alias("size")), "payload-sizes")
+    largest = sizes.agg(F.max("size")).first()[0] or 0
     shared = materialize(
-        rows.select("page_id", digest.alias("digest"), size.alias("size")).where(f"size >= {LEAST_SHARED_BYTES}")
-        .groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-        .select("digest", "first"), "shared-payloads")
+        sizes.where(f"size >= {LEAST_SHARED_BYTES}").groupBy("digest")
+        .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"), "shared-payloads")
     rows = rows.withColumn("digest", digest).join(shared, "digest", "left")
     revisit = F.coalesce(F.col("page_id") != F.col("first"), F.lit(False))
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     record = F.concat(
         F.lit(f"{VERSION}\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "), "url", F.lit("\r\nWARC-Payload-Digest: sha256:"), "digest",
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">")))
+        F.lit(f">\r\nWARC-Date: {datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}\r\nWARC-Target-URI: "), "url", F.lit("\r\nWARC-Payload-Digest: sha256:"), "digest",
+        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"),
+                                  F.lit(f">\r\nWARC-Profile: {REVISIT_PROFILE}")))
         .otherwise(""), F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         (F.when(revisit, 0).otherwise(size) + len(http)).cast("string"),
         F.lit("\r\n\r\n" + http), F.when(revisit, "").otherwise(F.col("html")))
-    # The line separator is the blank lines that end a record.
-    rows.select(record.alias("value")).write.option("maxRecordsPerFile", FILE_RECORDS) \
-        .text(path, lineSep="\r\n\r\n")
+    # Pages that are too large for full files of them go to files of fewer records.
+    usual = FILE_BYTES // FILE_RECORDS
+    parts = [(size <= usual, FILE_RECORDS)]
+    if largest > usual:
+        parts.append((size > usual, max(1, FILE_BYTES // largest)))
+    for part, records in parts:
+        # The line separator is the blank lines that end a record.
+        rows.where(part).select(record.alias("value")).write.mode("append").option("maxRecordsPerFile", records) \
+            .text(path, lineSep="\r\n\r\n")
 
 
 def read_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:

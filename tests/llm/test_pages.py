@@ -6,10 +6,12 @@ import gzip
 import hashlib
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from corvina.llm import warc
 from corvina.llm.block_classifier import PRIOR
 from corvina.llm.main_text import extract_main_text, main_text, train_classifier
 from corvina.llm.min_cut import content_side
@@ -35,6 +37,17 @@ def test_archives_return_every_page(spark, tmp_path):
     assert archived_payloads(read_archives(spark, str(tmp_path / "b"))).collect() == []
 
 
+def test_records_have_the_headers_that_the_format_asks_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 2000 * warc.FILE_RECORDS)
+    rows = [(i, "u", "x" * n) for i, n in enumerate([150, 150, 5000, 10, 3_000_000, 3_000_001])]
+    write_pages(spark.createDataFrame(rows, PAGES).coalesce(1), str(tmp_path / "w"))
+    found = [[h for *_, h, _ in read_records(f.read_bytes())] for f in (tmp_path / "w").glob("part-*")]
+    assert sorted(len(f) for f in found if f) == [1, 1, 1, 3]
+    for h in sum(found, []):
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", h["warc-date"])
+        assert h["warc-record-id"] and (h["warc-type"] == "revisit") == ("warc-profile" in h)
+
+
 def record(i, payload):
     return (f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{i}>\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode() + payload + b"\r\n\r\n"
@@ -76,6 +89,15 @@ def test_url_rules_and_learned_verdicts(spark):
     assert [r.verdict for r in alone] == ["allow", "allow"]
 
 
+def test_long_common_paths_are_mined_as_one(spark):
+    path = "/".join(f"part{i}" for i in range(40))
+    urls = [f"http://a.com/{path}/{i}" for i in range(60)] + [f"http://b.net/x/{i}" for i in range(60, 90)] + ["http://c.net/part7/z"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(i >= 60), 0) for i in range(90)], LABELS)
+    got = {r.page_id: r.verdict for r in judge_urls(pages, labels, rules=[("example.org", "/", "allow")]).collect()}
+    assert [got[i] for i in range(91)] == ["block"] * 60 + ["allow"] * 30 + ["block"]
+
+
 def test_labels_and_not_host_rules_teach_url_verdicts(spark):
     # All Spanish pages that a rule decides are blocked, but most labelled Spanish documents are good.
     urls = [f"http://example.org/es/{i}" for i in range(20)] + [f"http://a.net/es/{i}.html" for i in range(20, 60)] \
