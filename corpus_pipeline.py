@@ -16,7 +16,7 @@ from corvina.llm.near_duplicates import keep_one_of_each_group
 from corvina.llm.packing import pack_texts
 from corvina.llm.quality import keep_good_documents
 from corvina.llm.secrets import mask_live_secrets
-from corvina.llm.tables import materialize
+from corvina.llm.tables import materialize, with_row_key
 from corvina.sources.tables import read_table
 
 
@@ -31,8 +31,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that contain an item of the benchmark; items under five words are also common phrases."""
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), fewest_words=5)
 
 
 def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Assign every document to a padded batch, and return it whole with its place there."""
-    # Rows may lack an id or share one, so each gets its number in the written table, which is the same on every reading.
-    rows = docs.withColumn("__row", F.monotonically_increasing_id())
+    # Rows may lack an id or share one.
+    rows = with_row_key(docs, "__row")
     # Executors also sort whole texts here, so counting tokens gets less memory.
     places = pack_texts(rows, id_col="__row", memory=0.3).withColumnRenamed("doc_id", "__row")
     return rows.join(places, "__row").drop("__row")
