@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from corvina.functions.hashing import DEFAULT_DIM
 from corvina.functions.text import path_part
 from corvina.operators import bayes as NB
+from corvina.operators import posts as P
 from corvina.operators import text as T
 from corvina.operators import tfidf as V
 from corvina.operators.lines import partition_profile
@@ -352,6 +353,11 @@ def word2vec_synonyms(spark: SparkSession, data_dir: str, word: str | None = Non
     return E.nearest_words(vectors, word, k)
 
 
+def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sender, subject, organization and own text of every post, so that models don't learn from headers and quotes."""
+    return P.parse_posts(posts(spark, data_dir))
+
+
 def word_pairs(spark: SparkSession, data_dir: str, least: int = 5, score: float = 10.83) -> DataFrame:
     """Token pairs that follow each other in the training files far more often than chance."""
     pairs = adjacent_pairs(tokenize_documents(spark, data_dir))
@@ -425,3 +431,19 @@ cells AS (SELECT *, unnest([n, f - n, s - n, total - f - s + n]) AS o,
           FROM sums WHERE n >= 5 AND n * total > f * s)
 SELECT a, b, n::BIGINT AS n, 2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END) AS score
 FROM cells GROUP BY a, b, n HAVING score >= 10.83"""
+
+PARSE_POSTS_SQL = r"""WITH split AS (
+    SELECT path, string_split(CASE WHEN ends_with(content, chr(10)) THEN left(content, length(content) - 1)
+                                   ELSE content END, chr(10)) AS lines FROM newsposts),
+ends AS (
+    SELECT *, regexp_matches(lines[1], '^[A-Za-z0-9-]+:') AS headed, coalesce(list_position(lines, ''), 0) AS gap FROM split),
+parts AS (
+    SELECT path, CASE WHEN NOT headed THEN [] WHEN gap = 0 THEN lines ELSE lines[1:gap - 1] END AS header,
+           CASE WHEN NOT headed THEN lines WHEN gap = 0 THEN [] ELSE lines[gap + 1:] END AS body FROM ends),
+signed AS (SELECT *, coalesce(list_position(list_reverse(body), '-- '), 0) AS signature FROM parts)
+SELECT path, trim(substr(list_filter(header, lambda x: lower(x) LIKE 'from:%')[1], 6), ' ' || chr(9)) AS sender,
+       trim(substr(list_filter(header, lambda x: lower(x) LIKE 'subject:%')[1], 9), ' ' || chr(9)) AS subject,
+       trim(substr(list_filter(header, lambda x: lower(x) LIKE 'organization:%')[1], 14), ' ' || chr(9)) AS organization,
+       array_to_string(list_filter(CASE WHEN signature = 0 THEN body ELSE body[1:len(body) - signature] END,
+                                   lambda x: NOT starts_with(x, '>')), chr(10)) AS text
+FROM signed"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from corvina.operators import lines as L
 from corvina.operators import listeners as LI
 from corvina.operators import records as R
+from corvina.operators.baskets import bought_together
 from corvina.operators.samples import sample_per_group
 from corvina.session import scratch_path
 from corvina.sources.tables import read_table
@@ -71,6 +72,12 @@ def purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.purchase_report(valid, rejected)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that buyers of certain others also buy, as rules for offers and shelf planning."""
+    valid, _ = R.parse_purchases(read_table(spark, data_dir, "purchase_lines"))
+    return bought_together(valid)
+
+
 def parse_people(spark: SparkSession, data_dir: str, output: str | None = None,
                  quarantine: str | None = None) -> DataFrame:
     """Typed ``name, age`` records from the raw people lines."""
