@@ -136,3 +136,11 @@ def test_filtered_vocabulary(spark):
     docs = spark.createDataFrame([("p", "aa aa aa bb bb cc x 12 d4")], "path string, text string")
     got = {r["term"]: r["n"] for r in T.filtered_vocabulary(docs, k=1).collect()}
     assert got == {"bb": 2, "cc": 1}
+
+
+def test_pieces_are_found_in_one_pass(spark):
+    # A search for separators at the end took longer than the split itself.
+    assert "regexp_replace" not in str(word_pieces("t"))
+    texts = ["", "--", "-a--b-", "a b", "é_1é", "\u212a\n", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(word_pieces("t")).collect()
+    assert [r[0] for r in rows] == [[""], [], ["", "a", "b"], ["a", "b"], ["", "_1"], [], None]
