@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corvina.operators import neighbours
@@ -83,6 +84,12 @@ def test_neighbours_are_those_of_all_pairs(spark, monkeypatch):
     assert neighbours.nearest_neighbours(table.limit(0)).collect() == []
 
 
+def test_a_query_travels_once_for_all_its_cells():
+    held = pa.table({"id": [1, 2, 3, 4], "vector": [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [1.0, 0.2]], "cells": [[0], [1], [1], [2]]})
+    asked = pa.table({"id": [1], "vector": [[2.0, 0.0]], "cells": [[0, 1, 2]]})
+    assert neighbours._nearest(2)(asked, held).select(["id", "other"]).to_pylist() == [{"id": 1, "other": 2}, {"id": 1, "other": 4}]
+
+
 def test_similar_users_keep_every_user(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     events = ratings.ratings(spark, data).where("rating is not null")
