@@ -55,22 +55,31 @@ def error_recoveries(errors: DataFrame, lines: DataFrame, sink: str, checkpoint:
                      available_now: bool = False) -> StreamingQuery:
     """For each different error line, when its host next logged a line without an error, if ``within`` that time.
 
-    ``errors`` and ``lines`` are two readers of the same stream.  The lines
-    without errors are first combined to the different times of a host's
-    minute.  So an error meets a row for each minute of the time span, however busy its host is,
-    and the state of both sides is dropped once the watermark has passed.
+    ``errors`` and ``lines`` are two readers of the same stream.  Both are first combined to one row for each minute of a
+    host.  An error looks for its recovery among the times of its own minute; of every later minute, it only needs the
+    first one.  So no error is joined with lines, however busy its host is, and the state of a minute is dropped once the
+    watermark has passed.
     """
-    failed = _placed(errors, lateness, is_error()).dropDuplicates(["value", "event_time"]) \
-        .select("value", F.col("host").alias("failed_host"), F.col("event_time").alias("error_at"))
-    healthy = _placed(lines, lateness, ~F.lower("value").contains("error"))
-    minutes = healthy.groupBy("host", F.window("event_time", "1 minute")) \
-        .agg(F.collect_set("event_time").alias("times")) \
-        .select("host", "times", F.window_time("window").alias("minute_end"))
-    limit = F.col("error_at") + F.expr(f"interval {within}")
-    near = (F.col("failed_host") == F.col("host")) & (F.col("minute_end") >= F.col("error_at")) \
-        & (F.col("minute_end") < limit + F.expr("interval 1 minute"))
-    following = F.array_min(F.filter("times", lambda t: (t > F.col("error_at")) & (t <= limit)))
-    recovered = failed.join(minutes, near, "left_outer") \
-        .select("value", "failed_host", "error_at", following.alias("recovered_at")) \
-        .groupBy("value", F.col("failed_host").alias("host"), "error_at").agg(F.min("recovered_at").alias("recovered_at"))
-    return _append(recovered, sink, checkpoint, trigger_seconds, available_now)
+    failed = _placed(errors, lateness, is_error()) \
+        .select("host", "event_time", F.struct("value", F.col("event_time").alias("error_at")).alias("error"))
+    healthy = _placed(lines, lateness, ~F.lower("value").contains("error")) \
+        .select("host", "event_time", F.lit(None).cast("struct<value:string,error_at:timestamp>").alias("error"))
+    minutes = failed.union(healthy).groupBy("host", F.window("event_time", "1 minute")).agg(
+        F.collect_set("error").alias("errors"),
+        F.collect_set(F.when(F.col("error").isNull(), F.col("event_time"))).alias("times"))
+    same_minute = F.transform("errors", lambda e: F.struct(
+        e["value"].alias("value"), e["error_at"].alias("error_at"),
+        F.array_min(F.filter("times", lambda t: t > e["error_at"])).alias("recovered_at")))
+    # Every minute is in the spans that begin with it or with an earlier one from which it can be reached.
+    spans = minutes.select(
+        "host", F.col("window.start").alias("minute"), same_minute.alias("errors"), F.array_min("times").alias("first"),
+        F.window(F.window_time("window"), f"{within} 120 seconds", "1 minute").alias("span"))
+    own = F.col("minute") == F.col("span.start")
+    recovered = spans.groupBy("host", "span").agg(
+        F.flatten(F.collect_list(F.when(own, F.col("errors")))).alias("errors"),
+        F.min(F.when(~own, F.col("first"))).alias("later")) \
+        .select("host", "later", F.explode("errors").alias("e"))
+    found = F.coalesce("e.recovered_at", "later")
+    in_time = found <= F.col("e.error_at") + F.expr(f"interval {within}")
+    return _append(recovered.select("e.value", "host", "e.error_at", F.when(in_time, found).alias("recovered_at")),
+                   sink, checkpoint, trigger_seconds, available_now)

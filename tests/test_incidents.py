@@ -74,3 +74,15 @@ def test_recoveries_at_the_ends_of_the_time_span(replay):
     healthy = [_line(10.999, "a", "fine"), _line(30.001, "b", "fine")]
     rows = replay(_recoveries, incidents.RECOVERY_SCHEMA, errors + healthy, END)
     assert [r[3] for r in rows] == [_at(10.999), None]
+
+
+def test_recoveries_in_a_crowded_minute_are_not_joined(spark, replay, monkeypatch):
+    """A host's errors and its other lines meet in one row for each minute, not pair by pair."""
+    errors = [_line(3 + i / 1000, "a", f"error {i}") for i in range(50)]
+    healthy = [_line(3 + i / 1000, "a", "fine") for i in range(0, 50, 7)] + [_line(12, "a", "fine"), _line(13.01, "a", "fine")]
+    joins = []
+    join = type(spark.range(1)).join
+    monkeypatch.setattr(type(spark.range(1)), "join", lambda *args, **kwargs: joins.append(1) or join(*args, **kwargs))
+    rows = replay(_recoveries, incidents.RECOVERY_SCHEMA, errors + healthy, END)
+    expected = {line: _at(min((i + 7 - i % 7) / 1000 + 3, 3.049) if i < 49 else 12) for i, line in enumerate(errors)}
+    assert not joins and {r[0]: r[3] for r in rows} == expected
