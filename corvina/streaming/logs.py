@@ -156,21 +156,26 @@ def current_host_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 NEW_MESSAGE_SCHEMA = "value string, first_received_at timestamp"
-SEEN_STATE_SCHEMA = "first_received_at timestamp"
+#: The lines seen and when each may be forgotten, in milliseconds.
+SEEN_STATE_SCHEMA = "lines array<string>, expiries array<bigint>"
+#: Distinct lines share this many states at most, so that a batch costs few calls however many lines it brings.
+SEEN_GROUPS = 2048
 
 
 def new_error_messages(stream: DataFrame, sink: str, checkpoint: str, retention_hours: float,
                        trigger_seconds: float = 1.0, available_now: bool = False) -> StreamingQuery:
     """Pass each distinct error line on once, at its earliest arrival.
 
-    State per distinct line remembers that it was seen; it expires
+    State remembers every distinct line that was seen, together with others
+    of the same hash; a line expires
     ``retention_hours`` after the watermark of its first arrival, which
     must cover the stream's span for repeats never to pass twice.  Within
     one batch the earliest arrival of a line wins.
     """
     errors = stream.where(is_error()).select("value", "received_at") \
-        .withWatermark("received_at", "1 minute")
-    out = errors.groupBy("value").applyInPandasWithState(
+        .withWatermark("received_at", "1 minute") \
+        .withColumn("seen_group", F.pmod(F.xxhash64("value"), F.lit(SEEN_GROUPS)))
+    out = errors.groupBy("seen_group").applyInPandasWithState(
         _first_arrivals_with(int(retention_hours * 3600 * 1000)), NEW_MESSAGE_SCHEMA, SEEN_STATE_SCHEMA,
         "append", GroupStateTimeout.EventTimeTimeout)
     w = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint) \
@@ -179,19 +184,26 @@ def new_error_messages(stream: DataFrame, sink: str, checkpoint: str, retention_
 
 
 def _first_arrivals_with(retention_ms: int):
-    """State function: emit a line the first time its key is seen, then remember it."""
+    """State function: emit the lines of a group that are seen for the first time, then remember them."""
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        seen = dict(zip(*state.get)) if state.exists else {}
+        first: dict[str, pd.Timestamp] = {}
+        if not state.hasTimedOut:
+            for batch in batches:
+                for line, received_at in zip(batch["value"], batch["received_at"]):
+                    if line not in seen and (line not in first or received_at < first[line]):
+                        first[line] = received_at
+        seen |= {line: int(t.timestamp() * 1000) + retention_ms for line, t in first.items()}
+        now = state.getCurrentWatermarkMs()
+        seen = {line: expiry for line, expiry in seen.items() if expiry > now}
+        if seen:
+            state.update((list(seen), list(seen.values())))
+            state.setTimeoutTimestamp(min(seen.values()))
+        elif state.exists:
             state.remove()
-            return
-        frames = list(batches)
-        if state.exists:
-            return
-        first = min(b["received_at"].min() for b in frames)
-        state.update((first,))
-        state.setTimeoutTimestamp(int(first.timestamp() * 1000) + retention_ms)
-        yield pd.DataFrame({"value": [key[0]], "first_received_at": [first]})
+        if first:
+            yield pd.DataFrame({"value": list(first), "first_received_at": list(first.values())})
     return fn
 
 

@@ -62,6 +62,19 @@ def test_host_counts_and_new_messages(spark):
     assert firsts == expected
 
 
+def test_new_messages_share_states(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    src, sink, ckpt = (os.path.join(base, x) for x in ("src", "sink", "ckpt"))
+    monkeypatch.setattr(logs, "SEEN_GROUPS", 1)
+    # Made-up lines: each batch repeats some of the one before, and has its own lines twice.
+    batches = [[(_ts(10 * b + s), _line(1, "h", f"error {b + i}")) for s in (2, 1) for i in range(3)] for b in range(3)]
+    for rows in batches:
+        _write(spark, src, rows)
+        logs.new_error_messages(logs.read_log_files(spark, src), sink, ckpt, 24, available_now=True).awaitTermination()
+    got = sorted((r["value"], r["first_received_at"]) for r in spark.read.parquet(sink).collect())
+    assert got == [(_line(1, "h", f"error {i}"), _ts(10 * max(0, i - 2) + 1)) for i in range(5)]
+
+
 def test_minute_counts_with_late_line(spark):
     base = tempfile.mkdtemp(prefix="stream-test-")
     src = os.path.join(base, "src")
