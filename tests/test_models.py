@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corvina.operators import bayes as NB
+from corvina.operators import ratings as RA
 from corvina.operators import regression as RG
 from corvina.operators.features import slot_layout
 from corvina.plans import rentals
@@ -110,8 +111,6 @@ def test_naive_bayes_matches_formula(spark):
 
 
 def test_als_laws(spark, sf001):
-    from corvina.operators import ratings as RA
-
     ratings = spark.read.parquet(os.path.join(sf001, "movie_ratings.parquet"))
     model, users, items = RA.fit_als(ratings, rank=8, iterations=5)
     factors = RA.user_factors(model, users)
@@ -128,6 +127,24 @@ def test_als_laws(spark, sf001):
     assert per_user.where(F.col("n") != 3).count() == 0
 
 
+def test_best_items_come_from_all_blocks(spark, monkeypatch):
+    class Model:
+        """Made-up factors, every item's twice; it cannot recommend anything itself."""
+        rng = np.random.default_rng(5)
+        u, i = rng.normal(size=(30, 4)).astype("f4"), np.tile(rng.normal(size=(40, 4)).astype("f4"), (2, 1))
+        userFactors, itemFactors = (spark.createDataFrame([(n, f.tolist()) for n, f in enumerate(side)],
+                                                          "id int, features array<float>") for side in (u, i))
+
+    monkeypatch.setattr(RA, "MOST_ROWS", 20)
+    monkeypatch.setattr(RA, "SCORED_ITEMS", 7)
+    users = spark.createDataFrame([(100 + n, n) for n in range(30)], "user_id long, u int")
+    items = spark.createDataFrame([(1000 + n, n) for n in range(80)], "item_id long, i int")
+    got = RA.recommend_items(Model, users, items, 5).orderBy("user_id", "rnk").collect()
+    scores = (Model.u.astype("f8") @ Model.i.T.astype("f8")).astype("f4")
+    best = [np.lexsort((np.arange(80), -row))[:5] for row in scores]
+    assert [(r.user_id, r.item_id) for r in got] == [(100 + n, 1000 + i) for n, row in enumerate(best) for i in row]
+
+
 def test_dense_index_is_dense_and_ordered(spark):
     from corvina.operators.ratings import dense_index
 
