@@ -95,8 +95,8 @@ class Aligner:
 
     #: Before a space between words, both have a token's end: neither has tokens with a space after a visible character.
     anchors = re.compile(r"(?<=\S)(?= \S)")
-    #: Windows whose alignment is held at most; beyond, they are aligned anew.
-    MAX_WINDOWS = 400_000
+    #: Windows whose alignment is held at most, and their characters; others are aligned anew.
+    MAX_WINDOWS, MAX_LENGTH = 200_000, 64
 
     def __init__(self, definition: str, model: bytes):
         self.a = ByteTokenizer(definition)
@@ -135,6 +135,10 @@ class Aligner:
         for text in parts:
             n_a, n_b, groups, links, whole = zip(*map(self.windows.__getitem__, text)) if text else ([],) * 5
             yield (sum(n_a), sum(n_b), ";".join(groups), b"".join(links)) if text and all(whole) else (0, 0, "", b"")
+        # Long windows hardly come up again, and a few of them can fill the memory.
+        for part in new:
+            if len(part) > self.MAX_LENGTH:
+                del self.windows[part]
 
 
 @lru_cache(1)
@@ -194,6 +198,8 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     schema = aligned.select(*others, *[F.lit(0).cast("long").alias(c) for c in ("n_links", "n_best", "count_sum")]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The worker may still hold the windows of an earlier task, which nobody needs here.
+        _aligner.cache_clear()
         links, n, best = table.value
         for batch in batches:
             lists = batch.column(batch.num_columns - 1)

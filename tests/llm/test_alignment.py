@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from corvina.llm.alignment import align_texts, document_alignments, piece_bytes, rate_links
+from corvina.llm.alignment import Aligner, align_texts, document_alignments, piece_bytes, rate_links
 from corvina.llm.tables import materialize
 
 
@@ -84,3 +84,13 @@ def test_empty_table_and_texts_without_tokens(spark, documents, paths):
     assert rate_links(materialize(align_texts(documents([]), *paths), "none")).count() == 0
     rows = rate_links(materialize(align_texts(documents([(None, None), (1, "")]), *paths), "nulls")).collect()
     assert [(r["n_a"], r["n_links"], r["count_sum"]) for r in rows] == [(0, 0, 0)] * 2
+
+
+def test_long_windows_are_not_held(paths):
+    with open(paths[0], encoding="utf-8") as definition, open(paths[1], "rb") as model:
+        aligner = Aligner(definition.read(), model.read())
+    # A made-up text with a word of 50,000 characters.
+    text = "a word " + "xyz12" * 10_000 + " and another"
+    first, second = (list(aligner.align([text])) for _ in range(2))
+    assert first == second and first[0][0] > 10_000
+    assert " word" in aligner.windows and max(map(len, aligner.windows)) <= 64
