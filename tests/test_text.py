@@ -144,3 +144,15 @@ def test_pieces_are_found_in_one_pass(spark):
     texts = ["", "--", "-a--b-", "a b", "é_1é", "\u212a\n", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(word_pieces("t")).collect()
     assert [r[0] for r in rows] == [[""], [], ["", "a", "b"], ["a", "b"], ["", "_1"], [], None]
+
+
+def test_terms_of_a_document_lie_in_one_file(spark):
+    docs = spark.createDataFrame([(f"/news/{i}", f"common words and number{i % 7} word{'x' * i}") for i in range(60)], "path string, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tf = fit_tfidf(docs, k=0, materialize=True).tf
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tf.inputFiles()) > 1
+    files = tf.select("path", F.input_file_name()).distinct().collect()
+    assert len(files) == len({r["path"] for r in files}) == 60
