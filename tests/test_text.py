@@ -156,3 +156,12 @@ def test_terms_of_a_document_lie_in_one_file(spark):
     assert len(tf.inputFiles()) > 1
     files = tf.select("path", F.input_file_name()).distinct().collect()
     assert len(files) == len({r["path"] for r in files}) == 60
+
+
+def test_pair_cosine_joins_whole_vectors(spark):
+    weights = spark.createDataFrame([("a", 1, 3.0), ("a", 2, 4.0), ("b", 2, 2.0), ("c", 3, 1.0), ("zero", 1, 0.0)],
+                                    "path string, feature int, weight double")
+    expected = {("a", "b"): 0.8, ("a", "a"): 1.0, ("a", "c"): 0.0, ("a", "zero"): None, ("missing", "b"): None, (None, "b"): None}
+    found = V.pair_cosine(weights, spark.createDataFrame(list(expected), "a string, b string"))
+    assert {(r["a"], r["b"]): r["cosine"] for r in found.collect()} == pytest.approx(expected)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
