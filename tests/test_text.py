@@ -12,7 +12,7 @@ from corvina.functions.text import content_lines, space_tokens, split_dropping_t
 from corvina.operators import text as T
 from corvina.operators import tfidf as V
 from corvina.operators.similarity import top_similar
-from corvina.plans.newsgroups import fit_tfidf
+from corvina.plans.newsgroups import _sport_sentences, fit_tfidf
 
 
 @pytest.mark.parametrize("text,expected", [
@@ -165,3 +165,8 @@ def test_pair_cosine_joins_whole_vectors(spark):
     found = V.pair_cosine(weights, spark.createDataFrame(list(expected), "a string, b string"))
     assert {(r["a"], r["b"]): r["cosine"] for r in found.collect()} == pytest.approx(expected)
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+
+
+def test_sentences_are_split_once(spark, sf001):
+    sentences = _sport_sentences(spark, sf001, "rec.sport.*")
+    assert sentences.inputFiles() and not any("newsposts" in f for f in sentences.inputFiles())
