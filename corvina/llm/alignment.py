@@ -34,7 +34,7 @@ from corvina.sources.tables import read_table
 
 #: How byte-level vocabularies split a text into words, spaces in front included.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Texts that are encoded at once.
+#: Texts that are encoded, or whose links are looked up, at once.
 BATCH_ROWS = 500
 
 
@@ -185,6 +185,21 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("n") == F.max("n").over(same_b))
 
 
+def rated(batch: pa.RecordBatch, links: np.ndarray, n: np.ndarray, best: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, lists of links, by their number, how many are ``best``, and the sum of their ``n``.
+
+    A batch can hold millions of links, so only those of some rows are looked up at once.
+    """
+    names = [*batch.schema.names[:-1], "n_links", "n_best", "count_sum"]
+    for start in range(0, batch.num_rows, BATCH_ROWS):
+        rows = batch.slice(start, BATCH_ROWS)
+        lists = rows.column(rows.num_columns - 1)
+        at = np.searchsorted(links, lists.flatten().to_numpy())
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        sums = [np.diff(np.append(0, np.cumsum(v))[np.append(0, ends)]) for v in (np.ones_like(at), best[at], n[at])]
+        yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *[pa.array(s, pa.int64()) for s in sums]], names)
+
+
 def rate_links(aligned: DataFrame) -> DataFrame:
     """Replace ``links`` by ``n_links``, ``n_best`` and ``count_sum``, by the counts over all rows.
 
@@ -200,13 +215,8 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The worker may still hold the windows of an earlier task, which nobody needs here.
         _aligner.cache_clear()
-        links, n, best = table.value
         for batch in batches:
-            lists = batch.column(batch.num_columns - 1)
-            at = np.searchsorted(links, lists.flatten().to_numpy())
-            ends = np.cumsum(lists.value_lengths().to_numpy())
-            sums = [np.diff(np.append(0, np.cumsum(v))[np.append(0, ends)]) for v in (np.ones_like(at), best[at], n[at])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *[pa.array(s, pa.int64()) for s in sums]], schema.names)
+            yield from rated(batch, *table.value)
 
     return aligned.select(*others, "links").mapInArrow(run, schema)
 

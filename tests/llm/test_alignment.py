@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from corvina.llm.alignment import Aligner, align_texts, document_alignments, piece_bytes, rate_links
+from corvina.llm.alignment import Aligner, align_texts, document_alignments, piece_bytes, rate_links, rated
 from corvina.llm.tables import materialize
 
 
@@ -94,3 +97,18 @@ def test_long_windows_are_not_held(paths):
     first, second = (list(aligner.align([text])) for _ in range(2))
     assert first == second and first[0][0] > 10_000
     assert " word" in aligner.windows and max(map(len, aligner.windows)) <= 64
+
+
+def test_links_of_a_large_batch_are_looked_up_piecemeal():
+    # Made-up links: 10,000 rows of 300 each, which take 24 MB.
+    links, n = np.arange(0, 2000, 2), np.arange(1000)
+    lists = pa.ListArray.from_arrays(np.arange(0, 3_000_001, 300, "i4"), np.tile(links, 3000))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(10_000)), lists], ["doc_id", "links"])
+    tracemalloc.start()
+    totals = np.zeros(4, np.int64)
+    for rows in rated(batch, links, n, n % 2 == 0):
+        totals += [rows.num_rows, *(sum(rows.column(c).to_pylist()) for c in ("n_links", "n_best", "count_sum"))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert totals.tolist() == [10_000, 3_000_000, 1_500_000, 3000 * 499_500]
+    assert peak < 12e6
